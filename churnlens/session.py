@@ -55,7 +55,12 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever the layout of stored results changes, so results written in
+# an older layout are never read back.
+STORAGE_LAYOUT = 2
+
+
 def dataset_root(spark: SparkSession, input_dir: str, area: str = "churnlens") -> str:
     """A stable storage folder for results derived from the tables in ``input_dir``."""
     tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{storage_root(spark)}/{area}/{tag}"
+    return f"{storage_root(spark)}/{area}-v{STORAGE_LAYOUT}/{tag}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.columns import iso_date, nan_to_null
-from churnlens.schemas import RAW_KEYS, RAW_SCHEMAS, TABLES
+from churnlens.schemas import RAW_KEYS, RAW_SCHEMAS, TABLES, TEXT_DATE_COLUMNS
 
 
 def table_path(base_dir: str, table: str, fmt: str = "parquet", prefix: str = "") -> str:
@@ -40,11 +40,14 @@ def _cast(source: Column, source_type: T.DataType, target: str) -> Column:
     return source.try_cast(target)
 
 
-def bind_schema(df: DataFrame, table: str, keep_extra: bool = False) -> DataFrame:
+def bind_schema(df: DataFrame, table: str, keep_extra: bool = False,
+                parse_dates: bool = True) -> DataFrame:
     """Select the declared columns of ``table`` by name, cast to declared types.
 
     A declared column missing from the input becomes a typed null, except the key,
     which must be present. Undeclared columns are dropped unless ``keep_extra``.
+    With ``parse_dates=False`` the text date columns stay text, for checks that
+    need to see what was delivered.
     """
     declared = RAW_SCHEMAS[table]
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -57,6 +60,9 @@ def bind_schema(df: DataFrame, table: str, keep_extra: bool = False) -> DataFram
             cols.append(F.lit(None).cast(target).alias(name))
             continue
         source_type = present[name]
+        if not parse_dates and TEXT_DATE_COLUMNS.get(table) == name:
+            cols.append(F.col(name).cast("string").alias(name))
+            continue
         cols.append(_cast(F.col(name), source_type, target).alias(name))
     if keep_extra:
         names = {n for n, _ in declared}
@@ -65,7 +71,7 @@ def bind_schema(df: DataFrame, table: str, keep_extra: bool = False) -> DataFram
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-             keep_extra: bool = False) -> DataFrame:
+             keep_extra: bool = False, parse_dates: bool = True) -> DataFrame:
     """Read one raw export as-is (copies included) with the declared schema."""
     if table not in RAW_SCHEMAS:
         raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
@@ -78,7 +84,7 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
               .option("mode", "PERMISSIVE").csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return bind_schema(df, table, keep_extra=keep_extra)
+    return bind_schema(df, table, keep_extra=keep_extra, parse_dates=parse_dates)
 
 
 def drop_copies(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
