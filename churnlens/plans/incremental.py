@@ -78,7 +78,8 @@ class MasterMerger:
         run = self.state()
         if run is None:
             return []
-        return [r["slice"] for r in self.spark.read.parquet(run.path("merged")).collect()]
+        rows = self.spark.read.parquet(run.path("merged")).orderBy("position").collect()
+        return [r["slice"] for r in rows]
 
     def master(self) -> DataFrame:
         """The stored master after the last committed merge."""
@@ -187,7 +188,7 @@ class MasterMerger:
                 owners_new if previous is None
                 else read("owners").unionByName(owners_new), "owners")
             run.write_table(self.spark.createDataFrame(
-                [(s,) for s in merged + [name]], "slice string"), "merged")
+                list(enumerate(merged + [name])), "position int, slice string"), "merged")
             run.write_table(self.spark.createDataFrame(
                 [(m,) for m in merge_ids + [run.run_id]], "merge_id string"), "merge_ids")
             run.write_table(master_from_state(state), "master")

@@ -73,3 +73,24 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str] | None,
     for i, (rg, re_) in enumerate(zip(g, e)):
         for c, a, b in zip(columns, rg, re_):
             assert same_value(a, b, rel, abs_tol), f"row {i} column {c}: {a!r} != {b!r}\n{rg}\n{re_}"
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A raw table as delivered (text dates stay text) from a few dict rows, bound to
+    the declared schema; missing columns are null."""
+    from churnlens.schemas import RAW_SCHEMAS, TEXT_DATE_COLUMNS
+    from churnlens.sources.raw import bind_schema
+
+    types = [(c, "string" if TEXT_DATE_COLUMNS.get(table) == c else t)
+             for c, t in RAW_SCHEMAS[table]]
+    schema = ", ".join(f"{c} {t}" for c, t in types)
+    names = [c for c, _ in types]
+    df = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], schema)
+    return bind_schema(df, table)
+
+
+def raw_tables(spark, **tables):
+    """All five raw tables from dict rows; unnamed tables are empty."""
+    from churnlens.schemas import TABLES
+
+    return {t: frame(spark, t, tables.get(t, [])) for t in TABLES}
