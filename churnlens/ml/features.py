@@ -5,9 +5,8 @@ becomes a feature. Numbers keep their value, booleans give 1 or 0, and each
 text column gives one 0/1 indicator per level except the first level in
 code-point order (the baseline). Levels come from the whole master, before the
 split; a level seen only later (or a null) encodes as all zeros, like the
-baseline. ``churn_flag`` stays a feature by default, as in the original
-workflow, although it records past churn; pass ``exclude=("churn_flag",)`` for
-a model that does not see it.
+baseline. ``churn_flag`` stays a feature by default, although it records past
+churn; pass ``exclude=("churn_flag",)`` for a model that does not see it.
 
 The encoding is a fitted MLlib pipeline (string indexers built from the sorted
 levels, a one-hot encoder, a vector assembler), so it is saved and reloaded

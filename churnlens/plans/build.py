@@ -1,9 +1,12 @@
 """Building the account master from a folder of raw exports.
 
-``master_from_tables`` is the lazy plan (nothing runs until an action), for
-reports that read the raw tables directly. ``build_account_master`` runs the
-monthly build and stores the result as a committed run, so a build stopped
-half way never leaves a partial or doubled master behind.
+``master_from_tables`` is the lazy plan (nothing runs until an action).
+``build_account_master`` runs the monthly build and stores the result as a
+committed run, so a build stopped half way never leaves a partial or doubled
+master behind. Stored masters are filed under the fingerprint of their input
+files, and ``report_master`` lets reports read the stored master of unchanged
+inputs instead of recomputing it (filters and column pruning then reach the
+master's Parquet scan); for inputs without a stored master it is the lazy plan.
 """
 
 from __future__ import annotations
@@ -24,8 +27,12 @@ def master_from_tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
     return build_master(read_tables(spark, raw_dir, fmt))
 
 
-def master_store(spark: SparkSession, raw_dir: str, root: str | None = None) -> RunStore:
-    return RunStore(spark, root or f"{dataset_root(spark, raw_dir)}/master")
+def master_store(spark: SparkSession, raw_dir: str, root: str | None = None,
+                 fmt: str = "parquet") -> RunStore:
+    """Stored masters of the current contents of ``raw_dir``."""
+    if root is None:
+        root = f"{dataset_root(spark, raw_dir)}/master/{input_fingerprint(spark, raw_dir, fmt)}"
+    return RunStore(spark, root)
 
 
 def build_account_master(spark: SparkSession, raw_dir: str, fmt: str = "parquet",
@@ -35,11 +42,19 @@ def build_account_master(spark: SparkSession, raw_dir: str, fmt: str = "parquet"
     The previous master stays readable until the new one is committed; readers
     of :func:`stored_master` switch to the new one at the commit.
     """
-    _, stored = write_committed(spark, master_store(spark, raw_dir, root).root,
+    _, stored = write_committed(spark, master_store(spark, raw_dir, root, fmt).root,
                                 {"master": master_from_tables(spark, raw_dir, fmt)})
     return stored["master"]
 
 
+def report_master(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The stored master of these exact inputs if one is committed, else the lazy plan."""
+    run = master_store(spark, raw_dir, fmt=fmt).latest()
+    if run is None:
+        return master_from_tables(spark, raw_dir, fmt)
+    return spark.read.parquet(run.path("master"))
+
+
 def stored_master(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """The latest committed master built from ``raw_dir``."""
     return master_store(spark, raw_dir, root).read_table("master")

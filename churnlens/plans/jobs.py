@@ -1,9 +1,10 @@
 """Ready-to-run jobs over a folder of raw exports.
 
 Each job takes ``(spark, raw_dir)``, reads the five Parquet exports found
-there, and returns a DataFrame. Loaders, rollups and reports read only the
-tables and columns they need; reports build the master as part of their own
-plan. Model-backed jobs live in ``plans.training`` and ``plans.refresh``.
+there, and returns a DataFrame. Loaders, rollups and checks read only the
+tables and columns they need; reports read the stored master of the same
+inputs when one is committed and otherwise build it within their own plan.
+Model-backed jobs live in ``plans.training`` and ``plans.refresh``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import master as master_ops
 from churnlens.operators import quality, reports, rollups
-from churnlens.plans.build import master_from_tables
+from churnlens.plans.build import report_master
 from churnlens.session import dataset_root
 from churnlens.sources import raw
 from churnlens.sources.store import write_committed
@@ -95,51 +96,51 @@ def churn_label(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- master views
 
 def account_ratios(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return master_ops.account_ratios(master_from_tables(spark, raw_dir))
+    return master_ops.account_ratios(report_master(spark, raw_dir))
 
 
 def master_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return master_ops.master_preview(master_from_tables(spark, raw_dir))
+    return master_ops.master_preview(report_master(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.kpis(master_from_tables(spark, raw_dir))
+    return reports.kpis(report_master(spark, raw_dir))
 
 
 def kpi_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.kpi_grid(master_from_tables(spark, raw_dir))
+    return reports.kpi_grid(report_master(spark, raw_dir))
 
 
 def status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.status_counts(master_from_tables(spark, raw_dir))
+    return reports.status_counts(report_master(spark, raw_dir))
 
 
 def churn_by_industry(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.churn_by_industry(master_from_tables(spark, raw_dir))
+    return reports.churn_by_industry(report_master(spark, raw_dir))
 
 
 def churn_by_plan_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.churn_by_plan_tier(master_from_tables(spark, raw_dir))
+    return reports.churn_by_plan_tier(report_master(spark, raw_dir))
 
 
 def usage_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.usage_by_status(master_from_tables(spark, raw_dir))
+    return reports.usage_by_status(report_master(spark, raw_dir))
 
 
 def tickets_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.tickets_by_status(master_from_tables(spark, raw_dir))
+    return reports.tickets_by_status(report_master(spark, raw_dir))
 
 
 def filter_options(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.filter_options(master_from_tables(spark, raw_dir))
+    return reports.filter_options(report_master(spark, raw_dir))
 
 
 def filter_accounts(spark: SparkSession, raw_dir: str,
                     industries=("DevTools", "FinTech"),
                     plan_tiers=("Pro", "Enterprise")) -> DataFrame:
     """The dashboard slice for the default example selection."""
-    selected = reports.filter_accounts(master_from_tables(spark, raw_dir), industries,
+    selected = reports.filter_accounts(report_master(spark, raw_dir), industries,
                                        plan_tiers)
     return selected.select("account_id", "industry", "plan_tier", "churned")

@@ -28,7 +28,7 @@ from churnlens.ml.models import (
     score,
     train_models,
 )
-from churnlens.plans.build import input_fingerprint, master_from_tables
+from churnlens.plans.build import input_fingerprint, master_from_tables, report_master
 from churnlens.session import dataset_root
 from churnlens.sources.raw import drop_copies, read_raw, table_path
 from churnlens.sources.store import Run, RunStore, write_committed
@@ -78,7 +78,7 @@ def trained_run(spark: SparkSession, raw_dir: str, settings: TrainingSettings |
     store = model_store(spark, raw_dir, settings, fmt)
     run = store.latest()
     if run is None:
-        run = fit_and_save(spark, master_from_tables(spark, raw_dir, fmt), store, settings)
+        run = fit_and_save(spark, report_master(spark, raw_dir, fmt), store, settings)
     return run
 
 
@@ -100,7 +100,7 @@ def scored_master(spark: SparkSession, raw_dir: str, model: str = DASHBOARD_MODE
                   ) -> DataFrame:
     """The master with ``churn_risk_score`` from the saved model (lazy)."""
     run = trained_run(spark, raw_dir)
-    return score(load_pipeline(run, model), master_from_tables(spark, raw_dir))
+    return score(load_pipeline(run, model), report_master(spark, raw_dir))
 
 
 def score_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -118,13 +118,13 @@ def saved_model_rescore(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reload the saved boosted pipeline from storage, without refitting, and rescore."""
     run = trained_run(spark, raw_dir)
     pipeline = PipelineModel.load(run.path(DASHBOARD_MODEL))
-    return score(pipeline, master_from_tables(spark, raw_dir)).select(
+    return score(pipeline, report_master(spark, raw_dir)).select(
         "account_id", "churn_risk_score")
 
 
 def _test_predictions(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     run = trained_run(spark, raw_dir)
-    master = master_from_tables(spark, raw_dir).where(feats.is_test())
+    master = report_master(spark, raw_dir).where(feats.is_test())
     scored = load_pipeline(run, model).transform(master)
     return scored.select("account_id", probability(scored).alias("probability"))
 
