@@ -28,7 +28,6 @@ ROLLUP_INPUTS = {
                       "is_beta_feature"],
     "support_tickets": ["account_id", "resolution_time_hours", "first_response_time_minutes",
                         "satisfaction_score", "escalation_flag"],
-    "churn_events": ["account_id"],
 }
 
 
@@ -36,6 +35,8 @@ def rollup_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Typed raw tables (copies included) reduced to what the rollups read, once each."""
     out = {t: drop_copies(raw[t], t, cols) for t, cols in ROLLUP_INPUTS.items()}
     out["accounts"] = drop_copies(raw["accounts"], "accounts")
+    # The label needs only which accounts have an event; copies cannot change that.
+    out["churn_events"] = raw["churn_events"].select("account_id")
     return out
 
 
@@ -52,7 +53,7 @@ def account_rollups(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "subscriptions": rollups.subscription_rollup(subscriptions),
         "usage": rollups.usage_by_account(usage),
         "support": rollups.support_rollup(clean["support_tickets"]),
-        "churn": rollups.churn_label(clean["churn_events"]).select("account_id", "churned"),
+        "churn": rollups.churned_accounts(clean["churn_events"]),
     }
 
 

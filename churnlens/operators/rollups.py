@@ -97,3 +97,14 @@ def churn_label(churn_events: DataFrame) -> DataFrame:
             .groupBy("account_id")
             .agg(F.count("churn_event_id").alias("churn_events"))
             .withColumn("churned", F.lit(1).cast("int")))
+
+
+def churned_accounts(churn_events: DataFrame) -> DataFrame:
+    """Accounts named by any churn event, with ``churned = 1``.
+
+    Only existence matters here, so copies need no removal: one hash
+    aggregation on the account id.
+    """
+    return (churn_events.where(F.col("account_id").isNotNull())
+            .select("account_id").distinct()
+            .withColumn("churned", F.lit(1).cast("int")))

@@ -109,6 +109,19 @@ class MasterMerger:
             return rows
         on = [key, "_day"] if day else [key]
         seen = seen.select(*on)
+        if day:
+            # A copy repeats its event date, so only the months in this
+            # delivery can hold its copies: read just those id partitions.
+            months = [r[0] for r in rows.select("_day").distinct().collect()]
+            known = [m for m in months if m is not None]
+            cond = F.col("_day").isin(known) if known else F.lit(False)
+            if len(known) < len(months):
+                cond = cond | F.col("_day").isNull()
+            seen = seen.where(cond).withColumnRenamed(key, "_seen_key") \
+                .withColumnRenamed("_day", "_seen_day")
+            match = (F.col(key) == F.col("_seen_key")) & \
+                F.col("_day").eqNullSafe(F.col("_seen_day"))
+            return rows.join(seen, match, "left_anti")
         return rows.join(seen, on, "left_anti")
 
     def _deltas(self, new: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -25,8 +25,8 @@ def _raw(spark: SparkSession, raw_dir: str, table: str, parse_dates: bool = True
 
 
 def _clean(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    return raw.drop_copies(_raw(spark, raw_dir, table), table,
-                           master_ops.ROLLUP_INPUTS[table])
+    columns = master_ops.ROLLUP_INPUTS.get(table, ["account_id"])
+    return raw.drop_copies(_raw(spark, raw_dir, table), table, columns)
 
 
 # ---------------------------------------------------------------- loaders

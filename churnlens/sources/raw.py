@@ -92,15 +92,18 @@ def drop_copies(df: DataFrame, table: str, columns: list[str] | None = None) ->
 
     With ``columns``, only the key plus those columns are kept, and the copies
     are dropped after that projection: the scan reads only what the caller needs
-    and the de-duplication shuffles only those bytes. Because rows equal in the
-    key are exact copies, this equals de-duplicating by key, but it runs as a
-    hash aggregation with map-side partial de-duplication (``dropDuplicates`` on
-    a key would plan a sort-based aggregation for the text columns).
+    and the de-duplication shuffles only those bytes. Rows are first
+    hash-partitioned by the table's key, so copies meet in one task and the
+    result comes out clustered by key (a later join or grouping on the key needs
+    no second shuffle). Because rows equal in the key are exact copies, the
+    hash aggregation over the kept columns equals de-duplicating by key
+    (``dropDuplicates`` on a key would plan a sort-based aggregation for the
+    text columns).
     """
+    key = RAW_KEYS[table]
     if columns is not None:
-        key = RAW_KEYS[table]
         df = df.select(key, *[c for c in columns if c != key])
-    return df.distinct()
+    return df.repartition(key).distinct()
 
 
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
