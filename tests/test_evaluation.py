@@ -53,3 +53,20 @@ def test_quantile_rank_error(spark):
         below = sum(s < r["score"] for s in scores)
         at_or_below = sum(s <= r["score"] for s in scores)
         assert abs(below - r["p"] * n) <= 0.01 * n or abs(at_or_below - r["p"] * n) <= 0.01 * n
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=20), st.integers(0, 1)),
+                min_size=2, max_size=60))
+def test_exact_auc_property(spark, raw_pairs):
+    pairs = [(s / 20, y) for s, y in raw_pairs]
+    row = roc_auc(frame(spark, pairs)).first()
+    labels = {y for _, y in pairs}
+    if labels != {0, 1}:
+        assert row["auc"] is None
+    else:
+        assert row["auc"] == pytest.approx(brute_auc(pairs), rel=1e-12)
