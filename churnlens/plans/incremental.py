@@ -3,13 +3,12 @@
 The merge keeps small additive state next to the master instead of history:
 
 * ``accounts``: one row per account (the ten account columns);
-* ``owners``: subscription id -> account id, one row per subscription;
-* ``sub_sums``: per account, subscriptions, MRR sum and count, upgrades, downgrades;
-* ``usage_sums``: per subscription, the four usage totals;
-* ``ticket_sums``: per account, tickets, escalations and sum/count pairs for the
-  three means;
-* ``churned``: per account, churn events;
-* ``merged``: the names of the slices already merged.
+* ``account_sums``: per account id, subscriptions, MRR sum and count, upgrades,
+  downgrades, tickets, escalations, sum/count pairs for the three ticket means,
+  and churn events;
+* ``subscription_sums``: per subscription id, its owning account (once the
+  subscription has arrived) and the four usage totals;
+* ``log``: the slices merged so far, in order, with the id of each merge.
 
 Each delivery (a slice of all five tables) is typed, de-duplicated by key,
 and stripped of rows whose key an earlier merge already counted. Those ids are
@@ -49,16 +48,10 @@ ID_DAYS = {
     "accounts": None,
 }
 
-SUM_COLUMNS = {
-    "sub_sums": ["total_subscriptions", "mrr_sum", "mrr_n", "total_upgrades",
-                 "total_downgrades"],
-    "usage_sums": ["total_usage", "total_usage_duration", "total_errors", "beta_feature_usage"],
-    "ticket_sums": ["total_tickets", "res_sum", "res_n", "frt_sum", "frt_n", "sat_sum", "sat_n",
-                    "escalation_count"],
-    "churned": ["churn_events"],
-}
-SUM_KEYS = {"sub_sums": "account_id", "usage_sums": "subscription_id",
-            "ticket_sums": "account_id", "churned": "account_id"}
+ACCOUNT_SUMS = ["total_subscriptions", "mrr_sum", "mrr_n", "total_upgrades",
+                "total_downgrades", "total_tickets", "res_sum", "res_n", "frt_sum", "frt_n",
+                "sat_sum", "sat_n", "escalation_count", "churn_events"]
+USAGE_SUMS = ["total_usage", "total_usage_duration", "total_errors", "beta_feature_usage"]
 
 
 class MasterMerger:
@@ -74,12 +67,15 @@ class MasterMerger:
     def state(self) -> Run | None:
         return self.store.latest()
 
-    def merged_slices(self) -> list[str]:
-        run = self.state()
+    def _log(self, run: Run | None) -> list[tuple[str, str]]:
+        """(slice, merge id) of every merge in ``run``'s state, oldest first."""
         if run is None:
             return []
-        rows = self.spark.read.parquet(run.path("merged")).orderBy("position").collect()
-        return [r["slice"] for r in rows]
+        rows = self.spark.read.parquet(run.path("log")).orderBy("position").collect()
+        return [(r["slice"], r["merge_id"]) for r in rows]
+
+    def merged_slices(self) -> list[str]:
+        return [name for name, _ in self._log(self.state())]
 
     def master(self) -> DataFrame:
         """The stored master after the last committed merge."""
@@ -124,52 +120,64 @@ class MasterMerger:
             return rows.join(seen, match, "left_anti")
         return rows.join(seen, on, "left_anti")
 
-    def _deltas(self, new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def _deltas(self, new: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """(per-account sums, per-subscription sums) of the new rows only."""
         subs, usage, tickets, churn = (new["subscriptions"], new["feature_usage"],
                                        new["support_tickets"], new["churn_events"])
         mrr = nan_to_null("mrr_amount")
         res = nan_to_null("resolution_time_hours")
         frt = F.col("first_response_time_minutes").cast("double")
         sat = F.col("satisfaction_score").cast("double")
-        return {
-            "sub_sums": subs.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        parts = [
+            subs.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
                 F.count(F.lit(1)).alias("total_subscriptions"), F.sum(mrr).alias("mrr_sum"),
                 F.count(mrr).alias("mrr_n"),
                 F.count_if(F.col("upgrade_flag")).alias("total_upgrades"),
                 F.count_if(F.col("downgrade_flag")).alias("total_downgrades")),
-            "usage_sums": usage.where(F.col("subscription_id").isNotNull())
-            .groupBy("subscription_id").agg(
-                F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage"),
-                F.coalesce(F.sum("usage_duration_secs"), F.lit(0)).alias("total_usage_duration"),
-                F.coalesce(F.sum("error_count"), F.lit(0)).alias("total_errors"),
-                F.count_if(F.col("is_beta_feature")).alias("beta_feature_usage")),
-            "ticket_sums": tickets.where(F.col("account_id").isNotNull()).groupBy("account_id")
-            .agg(F.count(F.lit(1)).alias("total_tickets"),
-                 F.sum(res).alias("res_sum"), F.count(res).alias("res_n"),
-                 F.sum(frt).alias("frt_sum"), F.count(frt).alias("frt_n"),
-                 F.sum(sat).alias("sat_sum"), F.count(sat).alias("sat_n"),
-                 F.count_if(F.col("escalation_flag")).alias("escalation_count")),
-            "churned": churn.where(F.col("account_id").isNotNull()).groupBy("account_id")
+            tickets.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+                F.count(F.lit(1)).alias("total_tickets"),
+                F.sum(res).alias("res_sum"), F.count(res).alias("res_n"),
+                F.sum(frt).alias("frt_sum"), F.count(frt).alias("frt_n"),
+                F.sum(sat).alias("sat_sum"), F.count(sat).alias("sat_n"),
+                F.count_if(F.col("escalation_flag")).alias("escalation_count")),
+            churn.where(F.col("account_id").isNotNull()).groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("churn_events")),
-        }
+        ]
+        account = None
+        for part in parts:
+            part = part.select("account_id", *[
+                (F.col(c) if c in part.columns else F.lit(None)).cast("double").alias(c)
+                for c in ACCOUNT_SUMS])
+            account = part if account is None else account.unionByName(part)
+        usage_sums = usage.where(F.col("subscription_id").isNotNull()).groupBy(
+            "subscription_id").agg(
+            F.lit(None).cast("string").alias("account_id"),
+            F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage"),
+            F.coalesce(F.sum("usage_duration_secs"), F.lit(0)).alias("total_usage_duration"),
+            F.coalesce(F.sum("error_count"), F.lit(0)).alias("total_errors"),
+            F.count_if(F.col("is_beta_feature")).alias("beta_feature_usage"))
+        owners = subs.select("subscription_id", "account_id",
+                             *[F.lit(0).cast("bigint").alias(c) for c in USAGE_SUMS])
+        return account, usage_sums.unionByName(owners)
 
     @staticmethod
-    def _add(old: DataFrame | None, delta: DataFrame, key: str, columns: list[str]
-             ) -> DataFrame:
-        if old is None:
-            return delta.select(key, *columns)
-        both = old.select(key, *columns).unionByName(delta.select(key, *columns))
-        # sum() of a column that is null in every row stays null (no MRR seen yet).
-        return both.groupBy(key).agg(*[F.sum(c).alias(c) for c in columns])
+    def _add(old: DataFrame | None, delta: DataFrame, key: str, owner: str | None,
+             columns: list[str]) -> DataFrame:
+        cols = [key] + ([owner] if owner else []) + columns
+        both = delta.select(*cols) if old is None else \
+            old.select(*cols).unionByName(delta.select(*cols))
+        # sum() of a column that is null in every row stays null (nothing seen yet).
+        owner_agg = [F.max(owner).alias(owner)] if owner else []
+        return both.groupBy(key).agg(*owner_agg, *[F.sum(c).alias(c) for c in columns])
 
     def merge(self, name: str, slice_tables: dict[str, DataFrame]) -> bool:
         """Merge one slice (typed raw tables, copies allowed). Returns False when a
         slice of that name is already merged."""
         previous = self.state()
-        merged = self.merged_slices()
-        if name in merged:
+        log = self._log(previous)
+        if name in [n for n, _ in log]:
             return False
-        merge_ids = self._merge_ids(previous)
+        merge_ids = [m for _, m in log]
         new = {t: self._new_rows(t, df, merge_ids) for t, df in slice_tables.items()}
         new = {t: df.persist() for t, df in new.items()}
         try:
@@ -184,26 +192,27 @@ class MasterMerger:
                 if day:
                     writer = writer.partitionBy("_day")
                 writer.parquet(self._ids_path(table, run.run_id))
-            deltas = self._deltas(new)
-            read = (lambda n: self.spark.read.parquet(previous.path(n))) if previous else \
-                (lambda n: None)
-            state: dict[str, DataFrame] = {}
-            for part, columns in SUM_COLUMNS.items():
-                state[part] = run.write_table(
-                    self._add(read(part), deltas[part], SUM_KEYS[part], columns), part)
-            accounts_new = new["accounts"].drop("_day") if "_day" in new["accounts"].columns \
-                else new["accounts"]
-            owners_new = new["subscriptions"].select("subscription_id", "account_id")
-            state["accounts"] = run.write_table(
-                accounts_new if previous is None
-                else read("accounts").unionByName(accounts_new), "accounts")
-            state["owners"] = run.write_table(
-                owners_new if previous is None
-                else read("owners").unionByName(owners_new), "owners")
+            account_delta, subscription_delta = self._deltas(new)
+
+            def read(part):
+                return self.spark.read.parquet(previous.path(part)) if previous else None
+
+            accounts_new = new["accounts"]
+            state = {
+                "account_sums": run.write_table(self._add(
+                    read("account_sums"), account_delta, "account_id", None, ACCOUNT_SUMS),
+                    "account_sums"),
+                "subscription_sums": run.write_table(self._add(
+                    read("subscription_sums"), subscription_delta, "subscription_id",
+                    "account_id", USAGE_SUMS), "subscription_sums"),
+                "accounts": run.write_table(
+                    accounts_new if previous is None
+                    else read("accounts").unionByName(accounts_new), "accounts"),
+            }
+            entries = log + [(name, run.run_id)]
             run.write_table(self.spark.createDataFrame(
-                list(enumerate(merged + [name])), "position int, slice string"), "merged")
-            run.write_table(self.spark.createDataFrame(
-                [(m,) for m in merge_ids + [run.run_id]], "merge_id string"), "merge_ids")
+                [(i, n, m) for i, (n, m) in enumerate(entries)],
+                "position int, slice string, merge_id string").coalesce(1), "log")
             run.write_table(master_from_state(state), "master")
             run.commit()
         finally:
@@ -211,11 +220,6 @@ class MasterMerger:
                 df.unpersist()
         return True
 
-    def _merge_ids(self, run: Run | None) -> list[str]:
-        if run is None:
-            return []
-        return [r["merge_id"] for r in self.spark.read.parquet(run.path("merge_ids")).collect()]
-
     def merge_all(self, slices: Iterable[tuple[str, dict[str, DataFrame]]]) -> DataFrame:
         """Merge slices in order, skipping those already merged; return the master."""
         for name, tables in slices:
@@ -225,24 +229,24 @@ class MasterMerger:
 
 def master_from_state(state: dict[str, DataFrame]) -> DataFrame:
     """The 28-column master from the merge state, with the full build's fills and ratios."""
-    def mean(s, n):
-        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
-
-    subs = state["sub_sums"].select(
-        "account_id", F.col("total_subscriptions").cast("bigint").alias("total_subscriptions"),
-        mean("mrr_sum", "mrr_n").alias("avg_mrr"),
-        F.col("total_upgrades").cast("bigint").alias("total_upgrades"),
-        F.col("total_downgrades").cast("bigint").alias("total_downgrades"))
-    usage_cols = SUM_COLUMNS["usage_sums"]
-    usage = (state["usage_sums"].join(state["owners"], "subscription_id")
-             .where(F.col("account_id").isNotNull())
-             .groupBy("account_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in usage_cols]))
-    support = state["ticket_sums"].select(
-        "account_id", F.col("total_tickets").cast("bigint").alias("total_tickets"),
+    def mean(total, n):
+        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+    def count(c):
+        return F.col(c).cast("bigint").alias(c)
+
+    sums = state["account_sums"]
+    subs = sums.where(F.col("total_subscriptions").isNotNull()).select(
+        "account_id", count("total_subscriptions"), mean("mrr_sum", "mrr_n").alias("avg_mrr"),
+        count("total_upgrades"), count("total_downgrades"))
+    support = sums.where(F.col("total_tickets").isNotNull()).select(
+        "account_id", count("total_tickets"),
         mean("res_sum", "res_n").alias("avg_resolution_time"),
         mean("frt_sum", "frt_n").alias("avg_first_response"),
-        mean("sat_sum", "sat_n").alias("avg_satisfaction"),
-        F.col("escalation_count").cast("bigint").alias("escalation_count"))
-    churn = state["churned"].select("account_id", F.lit(1).cast("int").alias("churned"))
+        mean("sat_sum", "sat_n").alias("avg_satisfaction"), count("escalation_count"))
+    churn = sums.where(F.col("churn_events") > 0).select(
+        "account_id", F.lit(1).cast("int").alias("churned"))
+    usage = (state["subscription_sums"].where(F.col("account_id").isNotNull())
+             .groupBy("account_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in USAGE_SUMS]))
     return assemble_master(state["accounts"], {
         "subscriptions": subs, "usage": usage, "support": support, "churn": churn})

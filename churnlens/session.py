@@ -57,7 +57,7 @@ def storage_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of stored results changes, so results written in
 # an older layout are never read back.
-STORAGE_LAYOUT = 2
+STORAGE_LAYOUT = 3
 
 
 def dataset_root(spark: SparkSession, input_dir: str, area: str = "churnlens") -> str:
