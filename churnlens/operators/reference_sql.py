@@ -217,3 +217,22 @@ SELECT account_id,
        CAST(concat('0x', substr(md5('split:42:' || account_id), 1, 8)) AS BIGINT)
          < 0.2 * 4294967296 AS is_test
 FROM (SELECT DISTINCT account_id FROM accounts)"""
+
+FEATURE_ADOPTION_SQL = """
+WITH u AS (SELECT DISTINCT * FROM feature_usage),
+s AS (SELECT DISTINCT subscription_id, account_id FROM subscriptions),
+a AS (SELECT DISTINCT account_id FROM accounts),
+per AS (
+  SELECT u.feature_name, s.account_id, count(*) AS events,
+         coalesce(sum(u.usage_count), 0) AS uses,
+         coalesce(sum(u.usage_duration_secs), 0) AS secs,
+         coalesce(sum(u.error_count), 0) AS errors
+  FROM u JOIN s ON u.subscription_id = s.subscription_id
+         JOIN a ON a.account_id = s.account_id
+  GROUP BY 1, 2)
+SELECT feature_name, count(*) AS accounts, CAST(sum(events) AS BIGINT) AS usage_events,
+       CAST(sum(uses) AS BIGINT) AS total_usage, CAST(sum(secs) AS BIGINT) AS total_usage_duration,
+       CAST(sum(errors) AS BIGINT) AS total_errors,
+       CASE WHEN sum(uses) = 0 THEN NULL ELSE CAST(sum(errors) AS DOUBLE) / sum(uses) END
+         AS errors_per_use
+FROM per GROUP BY feature_name ORDER BY accounts DESC, feature_name"""

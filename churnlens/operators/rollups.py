@@ -108,3 +108,37 @@ def churned_accounts(churn_events: DataFrame) -> DataFrame:
     return (churn_events.where(F.col("account_id").isNotNull())
             .select("account_id").distinct()
             .withColumn("churned", F.lit(1).cast("int")))
+
+
+def feature_adoption(feature_usage: DataFrame, subscriptions: DataFrame,
+                     accounts: DataFrame) -> DataFrame:
+    """Per feature: accounts that used it, total uses, time spent, errors, error rate.
+
+    Usage is first totalled per (subscription, feature), which collapses even a
+    very large subscription to one row per feature before it meets the
+    subscription owners; accounts are then counted exactly per feature. Usage of
+    unknown subscriptions, or of subscriptions whose account is unknown, counts
+    nowhere, as in the master. ``feature_usage`` and ``subscriptions`` must be
+    free of copies; ``accounts`` holds the known account ids.
+    """
+    per_subscription = (feature_usage.where(F.col("subscription_id").isNotNull())
+                        .groupBy("subscription_id", "feature_name")
+                        .agg(F.count(F.lit(1)).alias("events"),
+                             _zero_if_null(F.sum("usage_count")).alias("uses"),
+                             _zero_if_null(F.sum("usage_duration_secs")).alias("secs"),
+                             _zero_if_null(F.sum("error_count")).alias("errors")))
+    owners = (subscriptions.select("subscription_id", "account_id")
+              .join(accounts.select("account_id"), "account_id"))
+    per_account = (per_subscription.join(owners, "subscription_id")
+                   .groupBy("feature_name", "account_id")
+                   .agg(F.sum("events").alias("events"), F.sum("uses").alias("uses"),
+                        F.sum("secs").alias("secs"), F.sum("errors").alias("errors")))
+    return (per_account.groupBy("feature_name")
+            .agg(F.count(F.lit(1)).alias("accounts"),
+                 F.sum("events").cast("bigint").alias("usage_events"),
+                 F.sum("uses").cast("bigint").alias("total_usage"),
+                 F.sum("secs").cast("bigint").alias("total_usage_duration"),
+                 F.sum("errors").cast("bigint").alias("total_errors"))
+            .withColumn("errors_per_use",
+                        F.try_divide(F.col("total_errors").cast("double"), F.col("total_usage")))
+            .orderBy(F.desc("accounts"), "feature_name"))

@@ -93,6 +93,15 @@ def churn_label(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rollups.churn_label(_clean(spark, raw_dir, "churn_events"))
 
 
+def feature_adoption(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per feature: accounts using it, uses, time spent, errors and errors per use."""
+    usage = raw.drop_copies(_raw(spark, raw_dir, "feature_usage"), "feature_usage",
+                            ["subscription_id", "feature_name", "usage_count",
+                             "usage_duration_secs", "error_count"])
+    accounts = _raw(spark, raw_dir, "accounts").select("account_id").distinct()
+    return rollups.feature_adoption(usage, _clean(spark, raw_dir, "subscriptions"), accounts)
+
+
 # ---------------------------------------------------------------- master views
 
 def account_ratios(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ CASES = [
     ("load_support_tickets", sql.LOAD_SUPPORT_TICKETS_SQL, ["ticket_id"]),
     ("load_churn_events", sql.LOAD_CHURN_EVENTS_SQL, ["churn_event_id"]),
     ("data_quality_report", sql.DATA_QUALITY_REPORT_SQL, None),
+    ("feature_adoption", sql.FEATURE_ADOPTION_SQL, ["feature_name"]),
 ]
 
 
