@@ -28,7 +28,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,7 +94,8 @@ def feature_spec(master: DataFrame, exclude: Sequence[str] = (),
     return FeatureSpec(numeric, categorical)
 
 
-def encoding_pipeline(spec: FeatureSpec, output: str = "features") -> PipelineModel:
+def encoding_pipeline(spec: FeatureSpec, output: str = "features",
+                      spark: SparkSession | None = None) -> PipelineModel:
     """A fitted pipeline that turns master rows into the feature vector ``output``."""
     stages = []
     vec_cols = []
@@ -111,15 +112,12 @@ def encoding_pipeline(spec: FeatureSpec, output: str = "features") -> PipelineMo
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in spec.categorical],
                             outputCols=vec_cols, dropLast=True)
     return Pipeline(stages=stages + [encoder, assembler]).fit(
-        _empty_like(spec))
+        _empty_like(spec, spark or SparkSession.builder.getOrCreate()))
 
 
-def _empty_like(spec: FeatureSpec):
+def _empty_like(spec: FeatureSpec, spark: SparkSession) -> DataFrame:
     """The one-hot encoder reads category counts from column metadata only, so it
     is fitted on an empty frame that carries the indexers' metadata."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     fields = [T.StructField(c, T.DoubleType()) for c in spec.numeric]
     fields += [T.StructField(c, T.StringType()) for c in spec.categorical]
     return spark.createDataFrame([], T.StructType(fields))

@@ -236,3 +236,40 @@ SELECT feature_name, count(*) AS accounts, CAST(sum(events) AS BIGINT) AS usage_
        CASE WHEN sum(uses) = 0 THEN NULL ELSE CAST(sum(errors) AS DOUBLE) / sum(uses) END
          AS errors_per_use
 FROM per GROUP BY feature_name ORDER BY accounts DESC, feature_name"""
+
+# Model features in long form: numbers (booleans as 0/1) under their own name,
+# and a 0/1 indicator per text level except the first level in code-point order.
+_NUMERIC_FEATURES = ["seats", "is_trial", "churn_flag", "total_subscriptions", "avg_mrr",
+                     "total_upgrades", "total_downgrades", "total_usage",
+                     "total_usage_duration", "total_errors", "beta_feature_usage",
+                     "total_tickets", "avg_resolution_time", "avg_first_response",
+                     "avg_satisfaction", "escalation_count", "usage_per_subscription",
+                     "tickets_per_subscription", "error_rate", "mrr_per_seat"]
+_TEXT_FEATURES = ["industry", "country", "referral_source", "plan_tier"]
+
+_FEATURES_CTE = (
+    "numbers AS (" + " UNION ALL ".join(
+        f"SELECT account_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM master"
+        for c in _NUMERIC_FEATURES) + "), "
+    "texts AS (" + " UNION ALL ".join(
+        f"SELECT account_id, '{c}' AS col, {c} AS val FROM master" for c in _TEXT_FEATURES)
+    + "), "
+    "levels AS (SELECT DISTINCT col, val FROM texts), "
+    "firsts AS (SELECT col, min(val) AS first FROM levels GROUP BY col), "
+    "indicators AS (SELECT t.account_id, l.col || '_' || l.val AS feature, "
+    "CASE WHEN t.val = l.val THEN 1.0 ELSE 0.0 END AS value "
+    "FROM texts t JOIN levels l ON t.col = l.col JOIN firsts f ON f.col = l.col "
+    "WHERE l.val <> f.first), "
+    "features AS (SELECT * FROM numbers UNION ALL SELECT * FROM indicators)")
+
+ENCODE_FEATURES_SQL = over_master(
+    f", {_FEATURES_CTE} SELECT account_id, feature, value FROM features")
+
+STANDARDIZE_FEATURES_SQL = over_master(
+    f", {_FEATURES_CTE}, "
+    "split AS (SELECT account_id, CAST(concat('0x', substr(md5('split:42:' || account_id), 1, 8))"
+    " AS BIGINT) < 0.2 * 4294967296 AS is_test FROM master), "
+    "stats AS (SELECT feature, avg(value) AS mean, stddev_pop(value) AS sd FROM features "
+    "JOIN split USING (account_id) WHERE NOT is_test GROUP BY feature) "
+    "SELECT f.account_id, f.feature, CASE WHEN s.sd = 0 THEN f.value - s.mean "
+    "ELSE (f.value - s.mean) / s.sd END AS z FROM features f JOIN stats s USING (feature)")

@@ -151,7 +151,7 @@ def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     # The levels need only the account text columns; the rest of the plan is
     # pruned away for that step.
     spec = feats.feature_spec(master)
-    encoded = feats.encoding_pipeline(spec).transform(master)
+    encoded = feats.encoding_pipeline(spec, spark=spark).transform(master)
     return feats.long_features(encoded, spec.names)
 
 
@@ -159,7 +159,7 @@ def standardize_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """z-scores of every feature from training-account statistics: (account_id, feature, z)."""
     master = master_from_tables(spark, raw_dir)
     spec = feats.feature_spec(master)
-    encoded = feats.encoding_pipeline(spec).transform(master)
+    encoded = feats.encoding_pipeline(spec, spark=spark).transform(master)
     scaler = feats.fit_standardizer(encoded.where(~feats.is_test()))
     return feats.long_features(scaler.transform(encoded), spec.names, vector="scaled",
                                value="z")

@@ -12,9 +12,19 @@ from pyspark.sql import types as T
 
 from churnlens.ml import features as feats
 from churnlens.ml.models import TrainingSettings, fit_logistic, score, train_models
-from churnlens.operators.reference_sql import TRAIN_TEST_SPLIT_SQL
+from churnlens.operators.reference_sql import (
+    ENCODE_FEATURES_SQL,
+    STANDARDIZE_FEATURES_SQL,
+    TRAIN_TEST_SPLIT_SQL,
+)
 from churnlens.plans.build import master_from_tables
-from churnlens.plans.training import fit_and_save, load_pipeline, train_test_split
+from churnlens.plans.training import (
+    encode_features,
+    fit_and_save,
+    load_pipeline,
+    standardize_features,
+    train_test_split,
+)
 from churnlens.sources.store import RunStore
 from support import assert_same_rows, data_dir, duck_frame
 
@@ -120,3 +130,12 @@ def test_earlier_score_is_never_a_feature(spark):
     assert "churn_risk_score" not in feats.feature_spec(master).names
     trained = train_models(master, TrainingSettings(models=("logistic_regression",)))
     assert all(name != "churn_risk_score" for name, _ in trained.coefficients)
+
+
+def test_long_features_match_sql(spark):
+    folder = data_dir("odd")
+    assert_same_rows(encode_features(spark, folder), duck_frame(folder, ENCODE_FEATURES_SQL),
+                     ["account_id", "feature"], rel=1e-12)
+    assert_same_rows(standardize_features(spark, folder),
+                     duck_frame(folder, STANDARDIZE_FEATURES_SQL), ["account_id", "feature"],
+                     rel=1e-7, abs_tol=1e-9)
