@@ -82,3 +82,23 @@ def test_copies_count_once(spark, rows):
 
     df = frame(spark, "churn_events", data)
     assert drop_copies(df, "churn_events", ["account_id"]).count() == len(value_of)
+
+
+def test_master_round_trips_through_csv_and_parquet(spark, store_root):
+    from pyspark.sql import functions as F
+
+    from churnlens.plans.build import master_from_tables
+    from churnlens.sources.master_io import read_master, write_master
+    from support import assert_same_rows, data_dir
+
+    master = master_from_tables(spark, data_dir("odd")).withColumn(
+        "churn_risk_score", F.lit(0.25)).cache()
+    want = master.toPandas()
+    for fmt in ("csv", "parquet"):
+        path = f"{store_root}/scored_{fmt}"
+        write_master(master, path, fmt)
+        back = read_master(spark, path, fmt)
+        assert [(f.name, f.dataType) for f in back.schema.fields] == \
+            [(f.name, f.dataType) for f in master.schema.fields]
+        assert_same_rows(back, want, ["account_id"], rel=1e-15)
+    master.unpersist()
