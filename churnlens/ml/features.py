@@ -11,7 +11,7 @@ churn; pass ``exclude=("churn_flag",)`` for a model that does not see it.
 The encoding is a fitted MLlib pipeline (string indexers built from the sorted
 levels, a one-hot encoder, a vector assembler), so it is saved and reloaded
 together with each model. Only the distinct levels of the text columns reach
-the driver, and their number is checked.
+the Spark driver, and their number is checked.
 """
 
 from __future__ import annotations

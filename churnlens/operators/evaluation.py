@@ -1,7 +1,7 @@
 """Score quality: ROC AUC (exact and approximate) and score quantiles.
 
 All three run as distributed jobs; only scalars (an AUC, counts, a bounded
-list of bucket edges) reach the driver.
+list of bucket edges) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def roc_auc_approx(df: DataFrame, score: str = "churn_risk_score", label: str =
     counted with a hash aggregation, and the AUC is integrated over at most
     ``buckets`` rows. Pairs inside one bucket count half, so the error is at most
     about ``1 / (2 * buckets)`` absolute; tied scores always share a bucket.
-    Only the ``buckets - 1`` edges reach the driver.
+    Only the ``buckets - 1`` edges reach the Spark driver.
     """
     data = _labelled(df, score, label)
     probs = [i / buckets for i in range(1, buckets)]

@@ -120,7 +120,7 @@ def account_ratios(master: DataFrame) -> DataFrame:
 def master_preview(master: DataFrame, n: int = 5) -> DataFrame:
     """The master's shape next to its first ``n`` accounts by ``account_id``.
 
-    The row count is a scalar subquery, so no row is pulled to the driver and
+    The row count is a scalar subquery, so no row is pulled to the Spark driver and
     the first rows come from a distributed top-k.
     """
     total = master.select(F.count(F.lit(1))).scalar()

@@ -7,7 +7,8 @@ folder ``batch_id=n`` in overwrite mode, so a batch replayed after a failure
 replaces its own output, and the checkpoint makes a restarted query resume
 with the first batch not yet committed. The current rollup is the latest row
 per key over all batch folders, which equals the batch rollup of everything
-read so far.
+read so far. A committed snapshot of that rollup is written every so many
+batches, and reads start from the newest snapshot.
 
 State stays bounded where the data allows it: copies of usage events, tickets
 and subscriptions are de-duplicated within a watermark on their event date, so
@@ -31,7 +32,7 @@ from churnlens.operators import rollups
 from churnlens.schemas import RAW_KEYS
 from churnlens.session import dataset_root
 from churnlens.sources.raw import bind_schema, table_path
-from churnlens.sources.store import hadoop_path
+from churnlens.sources.store import RunStore, hadoop_path, list_dirs
 
 
 @dataclass(frozen=True)
@@ -105,19 +106,63 @@ def run_rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_
     query.awaitTermination()
 
 
+def _snapshots(spark: SparkSession, out_dir: str) -> RunStore:
+    return RunStore(spark, f"{out_dir}/snapshots")
+
+
+def _batch_ids(spark: SparkSession, out_dir: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in list_dirs(spark, f"{out_dir}/updates")
+                  if name.startswith("batch_id="))
+
+
 def current_rollup(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    """The latest row per key over all written batches."""
+    """The latest row per key: the newest snapshot plus the batches written after it.
+
+    Batch folders are partitions of one table, so the filter on ``batch_id``
+    keeps older folders from being read at all.
+    """
     updates = spark.read.parquet(f"{out_dir}/updates")
+    snapshot = _snapshots(spark, out_dir).latest()
+    if snapshot is not None:
+        upto = spark.read.parquet(snapshot.path("upto")).first()["batch_id"]
+        rows = spark.read.parquet(snapshot.path("rollup"))
+        updates = updates.where(F.col("batch_id") > upto).unionByName(
+            rows.select(*updates.columns))
     values = [c for c in updates.columns if c not in (key, "batch_id")]
     latest = updates.groupBy(key).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def _job(spec: StreamRollup):
+def compact_rollup(spark: SparkSession, out_dir: str, key: str) -> None:
+    """Write a committed snapshot of the current rollup, tagged with the last batch
+    it covers. Later reads start from it; no batch folder is removed."""
+    batches = _batch_ids(spark, out_dir)
+    if not batches:
+        return
+    upto = batches[-1]
+    rollup = current_rollup(spark, out_dir, key).withColumn("batch_id", F.lit(upto))
+    run = _snapshots(spark, out_dir).begin()
+    run.write_table(rollup, "rollup")
+    run.write_table(spark.createDataFrame([(upto,)], "batch_id int"), "upto")
+    run.commit()
+
+
+def batches_since_snapshot(spark: SparkSession, out_dir: str) -> int:
+    snapshot = _snapshots(spark, out_dir).latest()
+    batches = _batch_ids(spark, out_dir)
+    if snapshot is None:
+        return len(batches)
+    upto = spark.read.parquet(snapshot.path("upto")).first()["batch_id"]
+    return sum(1 for b in batches if b > upto)
+
+
+def _job(spec: StreamRollup, compact_after: int = 50):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         out_dir = f"{dataset_root(spark, raw_dir)}/streams/{spec.table}"
         run_rollup_stream(spark, table_path(raw_dir, spec.table), spec, out_dir)
+        if batches_since_snapshot(spark, out_dir) >= compact_after:
+            compact_rollup(spark, out_dir, spec.key)
         return current_rollup(spark, out_dir, spec.key)
     job.__name__ = f"{spec.table}_rollup_stream"
     job.__doc__ = (f"Stream {spec.table} into its rollup, resumably, and return the "

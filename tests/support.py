@@ -72,7 +72,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str] | None,
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for i, (rg, re_) in enumerate(zip(g, e)):
         for c, a, b in zip(columns, rg, re_):
-            assert same_value(a, b, rel, abs_tol), f"row {i} column {c}: {a!r} != {b!r}\n{rg}\n{re_}"
+            assert same_value(a, b, rel, abs_tol), \
+                f"row {i} column {c}: {a!r} != {b!r}\n{rg}\n{re_}"
 
 
 def frame(spark, table: str, rows: list[dict]):

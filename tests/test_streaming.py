@@ -37,6 +37,11 @@ def test_stream_equals_batch_across_files_and_restarts(spark, store_root, spec,
     first = stream.current_rollup(spark, out, spec.key)
     want = batch_rollup(drop_copies(read_raw(spark, raw_path, spec.table), spec.table))
     assert_same_rows(first, want.toPandas(), [spec.key], rel=1e-9)
+    # A snapshot of the current rollup changes nothing a reader sees.
+    stream.compact_rollup(spark, out, spec.key)
+    assert stream.batches_since_snapshot(spark, out) == 0
+    assert_same_rows(stream.current_rollup(spark, out, spec.key), want.toPandas(), [spec.key],
+                     rel=1e-9)
     # Restart with a new file of re-delivered rows: nothing is counted twice.
     raw.sample(fraction=0.2, seed=1).coalesce(1).write.parquet(f"{source}/part9")
     stream.run_rollup_stream(spark, files, spec, out)
