@@ -102,3 +102,33 @@ def test_top_risk_by_group_is_exact(spark):
         mine = [r["account_id"] for r in sorted((r for r in got if r["industry"] == group),
                                                 key=lambda r: r["rank"])]
         assert mine == want and len(mine) == n
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+SCORES = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 0.3, 0.6, 1.0]),
+                   st.floats(min_value=-0.5, max_value=1.5, allow_nan=False))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["DevTools", "devtools", "FinTech "]),
+                          SCORES, st.integers(0, 1)), min_size=0, max_size=40))
+def test_report_laws(spark, rows):
+    df = scored(spark, [(ind, "Pro", s, c) for ind, s, c in rows])
+    valid = [s for _, s, _ in rows if s is not None and s == s]
+    hist = reports.risk_histogram(df).collect()
+    assert len(hist) == 20
+    assert sum(r["accounts"] for r in hist) == sum(0 <= s <= 1 for s in valid)
+    segments = reports.risk_segment_counts(df).collect()
+    assert len(segments) == 3
+    assert sum(r["accounts"] for r in segments) == sum(0 < s <= 1 for s in valid)
+    kpi = reports.kpis(df).first()
+    assert kpi["total_accounts"] == len(rows)
+    if rows:
+        assert kpi["churn_rate_pct"] == pytest.approx(100 * sum(c for *_, c in rows) / len(rows))
+    top = [r["account_id"] for r in reports.top_risk(df, 5).collect()]
+    ranked = sorted(((s, f"a{i:02d}") for i, (_, s, _) in enumerate(rows)
+                     if s is not None and s == s), key=lambda t: (-t[0], t[1]))
+    nulls = [f"a{i:02d}" for i, (_, s, _) in enumerate(rows) if s is None or s != s]
+    assert top == ([k for _, k in ranked] + sorted(nulls))[:5]
