@@ -17,7 +17,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
-from churnlens.functions.columns import risk_segment
 from churnlens.ml import features as feats
 from churnlens.ml.models import (
     MODEL_NAMES,
@@ -170,7 +169,3 @@ def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     accounts = drop_copies(read_raw(spark, table_path(raw_dir, "accounts"), "accounts"),
                            "accounts", [])
     return feats.train_test_split(accounts)
-
-
-def with_segment(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("risk_segment", risk_segment("churn_risk_score"))

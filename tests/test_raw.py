@@ -102,3 +102,15 @@ def test_master_round_trips_through_csv_and_parquet(spark, store_root):
             [(f.name, f.dataType) for f in master.schema.fields]
         assert_same_rows(back, want, ["account_id"], rel=1e-15)
     master.unpersist()
+
+
+def test_load_tables_types_and_drops_copies(spark):
+    from churnlens.schemas import RAW_KEYS, RAW_SCHEMAS
+    from churnlens.sources.raw import load_tables
+    from support import data_dir
+
+    tables = load_tables(spark, data_dir("odd"))
+    for name, df in tables.items():
+        assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == \
+            [(c, t) for c, t in RAW_SCHEMAS[name]]
+        assert df.count() == df.select(RAW_KEYS[name]).distinct().count()
