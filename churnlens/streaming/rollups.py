@@ -10,12 +10,13 @@ per key over all batch folders, which equals the batch rollup of everything
 read so far. A committed snapshot of that rollup is written every so many
 batches, and reads start from the newest snapshot.
 
-State stays bounded where the data allows it: copies of usage events, tickets
-and subscriptions are de-duplicated within a watermark on their event date, so
-an id is remembered only for the allowed lateness (late events up to that bound
-still count, see ``lateness``). Churn events carry no trustworthy event date
-(the text may be blank or invalid), so their ids are remembered without a
-watermark; there is roughly one churn event per three accounts. With the
+State stays bounded where the data allows it: usage events arrive roughly in
+date order and at most 400 days late, so their copies are de-duplicated within
+a watermark on the usage date and an id is remembered only for that window
+(late events inside it still count, see ``lateness``). Tickets, subscriptions
+and churn events come with no promise about arrival order (and churn dates may
+be unreadable), so their ids are remembered without a watermark: exact, with
+state proportional to their row counts, which are small next to usage. With the
 RocksDB state store provider the state lives on local disk of the executors,
 partitioned by key.
 """
@@ -52,13 +53,12 @@ USAGE = StreamRollup("feature_usage", "subscription_id",
                       "error_count", "is_beta_feature"),
                      rollups.usage_by_subscription, "usage_date")
 SUPPORT = StreamRollup("support_tickets", "account_id",
-                       ("account_id", "submitted_at", "resolution_time_hours",
-                        "first_response_time_minutes", "satisfaction_score", "escalation_flag"),
-                       rollups.support_rollup, "submitted_at")
+                       ("account_id", "resolution_time_hours", "first_response_time_minutes",
+                        "satisfaction_score", "escalation_flag"),
+                       rollups.support_rollup, None)
 SUBSCRIPTIONS = StreamRollup("subscriptions", "account_id",
-                             ("account_id", "start_date", "mrr_amount", "upgrade_flag",
-                              "downgrade_flag"),
-                             rollups.subscription_rollup, "start_date")
+                             ("account_id", "mrr_amount", "upgrade_flag", "downgrade_flag"),
+                             rollups.subscription_rollup, None)
 CHURN = StreamRollup("churn_events", "account_id", ("account_id",), rollups.churn_label, None)
 
 

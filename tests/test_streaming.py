@@ -10,13 +10,16 @@ from support import assert_same_rows, data_dir
 
 CASES = [
     (stream.USAGE, rollups.usage_by_subscription, "usage_date"),
+    # Delivered in date order and, below, out of order: no row may be dropped.
     (stream.SUPPORT, rollups.support_rollup, "submitted_at"),
+    (stream.SUPPORT, rollups.support_rollup, None),
     (stream.SUBSCRIPTIONS, rollups.subscription_rollup, "start_date"),
     (stream.CHURN, rollups.churn_label, None),
 ]
 
 
-@pytest.mark.parametrize("spec,batch_rollup,order", CASES, ids=[c[0].table for c in CASES])
+@pytest.mark.parametrize("spec,batch_rollup,order", CASES,
+                         ids=[f"{c[0].table}-{c[2] or 'unordered'}" for c in CASES])
 def test_stream_equals_batch_across_files_and_restarts(spark, store_root, spec, batch_rollup,
                                                        order):
     raw_path = table_path(data_dir("odd"), spec.table)
