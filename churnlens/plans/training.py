@@ -114,10 +114,12 @@ def score_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def saved_model_rescore(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Reload the saved boosted pipeline from storage, without refitting, and rescore."""
+    """Reload the saved boosted pipeline in a fresh session, without refitting, and
+    rescore every account, as a restarted service would."""
     run = trained_run(spark, raw_dir)
+    session = spark.newSession()
     pipeline = PipelineModel.load(run.path(DASHBOARD_MODEL))
-    return score(pipeline, report_master(spark, raw_dir)).select(
+    return score(pipeline, report_master(session, raw_dir)).select(
         "account_id", "churn_risk_score")
 
 
