@@ -96,10 +96,14 @@ class MasterMerger:
     def _new_rows(self, table: str, rows: DataFrame, merge_ids: list[str]) -> DataFrame:
         """Rows of this slice whose key no committed merge has counted."""
         key = RAW_KEYS[table]
-        rows = drop_copies(rows, table)
         day = ID_DAYS[table]
+        month = F.trunc(F.col(day).cast("date"), "month") if day else None
+        if day:
+            # Months present, from the raw slice: a tiny aggregation, no copy removal.
+            months = [r[0] for r in rows.select(month.alias("_day")).distinct().collect()]
+        rows = drop_copies(rows, table)
         if day:
-            rows = rows.withColumn("_day", F.trunc(F.col(day).cast("date"), "month"))
+            rows = rows.withColumn("_day", month)
         seen = self._seen_ids(table, merge_ids)
         if seen is None:
             return rows
@@ -108,7 +112,6 @@ class MasterMerger:
         if day:
             # A copy repeats its event date, so only the months in this
             # delivery can hold its copies: read just those id partitions.
-            months = [r[0] for r in rows.select("_day").distinct().collect()]
             known = [m for m in months if m is not None]
             cond = F.col("_day").isin(known) if known else F.lit(False)
             if len(known) < len(months):

@@ -95,21 +95,36 @@ def train_churn_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.parquet(run.path("model_auc")).orderBy("model")
 
 
+def scored_store(spark: SparkSession, raw_dir: str, run: Run) -> RunStore:
+    """Stored scores of the master under the model run ``run``."""
+    return RunStore(spark, f"{dataset_root(spark, raw_dir)}/scored/{run.run_id}")
+
+
 def scored_master(spark: SparkSession, raw_dir: str, model: str = DASHBOARD_MODEL
                   ) -> DataFrame:
-    """The master with ``churn_risk_score`` from the saved model (lazy)."""
+    """The master with ``churn_risk_score`` from the saved model.
+
+    Reads the scores :func:`score_accounts` stored for the same model run when
+    there are any; otherwise scores the master lazily.
+    """
     run = trained_run(spark, raw_dir)
+    if model == DASHBOARD_MODEL:
+        stored = scored_store(spark, raw_dir, run).latest()
+        if stored is not None:
+            return spark.read.parquet(stored.path("scored_master"))
     return score(load_pipeline(run, model), report_master(spark, raw_dir))
 
 
 def score_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Score every account with the boosted model and store master plus score.
 
-    The scored table is stored as its own committed run, apart from the master,
-    which is left unchanged.
+    The scored table is stored as its own committed run, filed under the model
+    run that produced it and apart from the master, which is left unchanged.
     """
-    _, stored = write_committed(spark, f"{dataset_root(spark, raw_dir)}/scored",
-                                {"scored_master": scored_master(spark, raw_dir)})
+    run = trained_run(spark, raw_dir)
+    scored = score(load_pipeline(run), report_master(spark, raw_dir))
+    _, stored = write_committed(spark, scored_store(spark, raw_dir, run).root,
+                                {"scored_master": scored})
     return stored["scored_master"].select(*SCORED_COLUMNS)
 
 
