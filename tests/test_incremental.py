@@ -54,3 +54,16 @@ def test_restart_resumes_after_a_stopped_merge(spark, store_root):
 
 def test_every_table_has_a_date_to_slice_on():
     assert set(DATES) == set(TABLES)
+
+
+def test_any_split_gives_the_full_build(spark, store_root):
+    from churnlens.schemas import RAW_KEYS
+
+    folder = data_dir("odd")
+    raw = read_tables(spark, folder)
+    # Rows dealt into three deliveries by key hash: usage often arrives before
+    # its subscription, and tickets before their account.
+    slices = [(f"part-{i}", {t: df.where(F.abs(F.hash(RAW_KEYS[t])) % 3 == i)
+                             for t, df in raw.items()}) for i in range(3)]
+    master = MasterMerger(spark, store_root).merge_all(slices)
+    assert_same_rows(master, duck_frame(folder, ACCOUNT_MASTER_SQL), ["account_id"], rel=1e-9)
