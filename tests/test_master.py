@@ -12,6 +12,7 @@ from support import assert_same_rows, data_dir, duck_frame, raw_tables
 
 
 def worked_example(spark):
+    # Made-up accounts and activity for the test, chosen to hit every fill rule.
     return raw_tables(
         spark,
         accounts=[

@@ -18,6 +18,8 @@ def as_delivered(spark, **tables):
 
 
 def delivery(spark):
+    # A made-up delivery for the test: a copy, a bad date, a case mismatch, a
+    # trailing space, null and dangling references.
     return as_delivered(
         spark,
         accounts=[dict(account_id="a1", signup_date="2024-01-05"),
