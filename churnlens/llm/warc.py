@@ -151,14 +151,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def capture_digests(captures: DataFrame) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) for each capture of write_warc.
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to, request_id, target_uri) for each capture of write_warc.
 
     For responses, size and digest are those of the payload as read back; for revisits, the
-    size that their HTTP head states and the digest that they name.
+    size that their metadata record states and the digest that they name.
     """
     response = F.col("response")
     is_response = response["record_type"] == "response"
-    stated = F.regexp_extract(response["http_head"], r"(?i)content-length: *([0-9]+)", 1)
+    stated = F.regexp_extract(F.col("metadata.payload").cast("string"), r"pageBytes: *([0-9]+)", 1)
     page = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?[0-9]+)$", 1).try_cast("long")
     return captures.select(
         page(F.col("capture_id")).alias("page_id"),
@@ -166,5 +166,6 @@ def capture_digests(captures: DataFrame) -> DataFrame:
         F.when(is_response, base32_sha1(response["payload"])).otherwise(response["payload_digest"]).alias("payload_digest"),
         response["record_type"].alias("record_type"),
         page(response["refers_to"]).alias("refers_to"),
+        F.col("request.record_id").alias("request_id"),
         response["target_uri"].alias("target_uri"),
     )
