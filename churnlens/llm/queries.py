@@ -83,6 +83,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from four of five folds of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(fold("doc_id") != 0)
-    model = toxicity.train_toxicity_model(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", "predicted")

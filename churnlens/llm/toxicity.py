@@ -123,20 +123,22 @@ def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return docs.withColumn("features", array_to_vector(compute("text")))
 
 
-def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
-    """Learn from `labelled` (doc_id, text, toxic), of which up to TRAINING_TEXTS for each label are used.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks as 0 or 1.
 
-    Half of these give the lexicon, a quarter the trees and a quarter the calibration, chosen by
-    a hash of the text, so that copies stay together. Rows without a text or label don't count.
-    Without rows of both labels there is nothing to learn, and every score is 0.
+    About TRAINING_TEXTS of each label are used, chosen by a hash of the id before their texts are
+    fetched. Half of these give the lexicon, a quarter the trees and a quarter the calibration,
+    by a hash of the text, so that copies stay together. Rows without a text, id or label don't
+    count. Without rows of both labels there is nothing to learn, and every score is 0.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel({}, None, None)
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 32))
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / counts[1]).otherwise(TRAINING_TEXTS / counts[0])
-    rows = rows.withColumn("part", (part % 4).cast("int")).where(part / float(1 << 32) < share).checkpoint()
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) < share * (1 << 30))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")  # bounded by TRAINING_TEXTS
+    rows = rows.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(4)).cast("int").alias("part")).checkpoint()
     texts = rows.where("part > 1").toPandas()
     lexicon = learn_lexicon(texts["text"].tolist(), texts["toxic"].tolist())
     weight = F.when(F.col("toxic") == 1, max(1.0, counts[1] / TRAINING_TEXTS)).otherwise(max(1.0, counts[0] / TRAINING_TEXTS))
