@@ -21,7 +21,7 @@ from churnlens.llm.pretokens import PieceMemory, byte_letters, character_class,
 #: One in so many places ends a chunk.
 CHUNK_CHARACTERS = 512
 #: So many encoded chunks are kept in a Python process; beyond it the memory starts anew.
-KEPT_CHUNKS = 50_000
+KEPT_CHUNKS = 10_000
 
 #: No piece holds a white-space character behind another character, so one always ends here.
 _SURE_END = re.compile(r"(?<=\S)(?=\s)")
@@ -110,8 +110,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), 500):  # bounds what is held at once
-                part = batch[at : at + 500]
+            for at in range(0, len(batch), 250):  # bounds what is held at once
+                part = batch[at : at + 250]
                 ids = [encoder.encode(text or "") for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: At most about so many documents of all languages together are used to fit the model.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 2000
 #: N-grams are hashed into so many buckets.
 BUCKETS = 1 << 15
 
@@ -162,5 +162,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_found", predict("text"))
+    # Called non-deterministic so that a filter on the result doesn't compute it a second time.
+    found = docs.drop("lang_pred", "score").withColumn("_found", predict.asNondeterministic()("text"))
     return found.select("*", "_found.lang_pred", "_found.score").drop("_found")

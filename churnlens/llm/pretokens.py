@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-#: So many encoded pieces are kept in a Python process; beyond it the memory starts anew.
-KEPT_PIECES = 1_000_000
+#: So many encoded pieces are kept in a Python process, those seen first. They include the common ones.
+KEPT_PIECES = 300_000
 
 #: Latin letters and common punctuation, on whose classes all Unicode tables agree. Texts with
 #: other characters, or with what may be a special token, are left to the library as a whole.
@@ -55,7 +55,7 @@ class PieceMemory(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> object:
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        found = self[piece] = self._encode(piece)
+        found = self._encode(piece)
+        if len(self) < KEPT_PIECES:
+            self[piece] = found
         return found
