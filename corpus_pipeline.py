@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii
 from churnlens.llm.tables import broadcast_if_small
 
-#: Documents whose language is less certain than this go.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; `lang` says which, if it was null."""
     found = language_id.identify_languages(docs, language_id.train_language_model(docs))
-    kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    kept = found.where(F.col("lang_pred") != "und")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
