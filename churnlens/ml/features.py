@@ -38,7 +38,6 @@ NOT_FEATURES = ("account_id", "account_name", "churned", "signup_date", "churn_r
 LABEL = "churned"
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
-MAX_LEVELS = 10_000
 
 
 class FeatureSpec:
@@ -57,13 +56,11 @@ class FeatureSpec:
         return names
 
 
-def feature_spec(master: DataFrame, exclude: Sequence[str] = (),
-                 max_levels: int = MAX_LEVELS) -> FeatureSpec:
+def feature_spec(master: DataFrame, exclude: Sequence[str] = ()) -> FeatureSpec:
     """Pick the feature columns from the master's schema and collect text levels.
 
-    Columns with a single level carry no information and are left out. Raises
-    when a text column has more than ``max_levels`` levels rather than cutting
-    any off.
+    Columns with a single level carry no information and are left out. All levels
+    count, however many there are; their names are collected to the Spark driver.
     """
     skip = set(NOT_FEATURES) | set(exclude)
     numeric, text = [], []
@@ -78,11 +75,6 @@ def feature_spec(master: DataFrame, exclude: Sequence[str] = (),
     if text:
         levels = (master.unpivot([], text, "column", "level").where(F.col("level").isNotNull())
                   .distinct())
-        counts = {r["column"]: r["n"] for r in levels.groupBy("column").count()
-                  .withColumnRenamed("count", "n").collect()}
-        too_many = {c: n for c, n in counts.items() if n > max_levels}
-        if too_many:
-            raise ValueError(f"text columns with more than {max_levels} levels: {too_many}")
         found: dict[str, list[str]] = {c: [] for c in text}
         for row in levels.collect():
             found[row["column"]].append(row["level"])

@@ -74,7 +74,7 @@ def roc_auc_approx(df: DataFrame, score: str = "churn_risk_score", label: str =
     data = _labelled(df, score, label)
     probs = [i / buckets for i in range(1, buckets)]
     row = data.agg(F.percentile_approx("score", probs, accuracy).alias("e")).first()
-    edges = sorted(set(row["e"] or []))
+    edges = sorted(set(row["e"] or [0.0]))  # no rows have no quantiles
     bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="score",
                             outputCol="bucket")
     per_bucket = bucketizer.transform(data).groupBy("bucket").agg(

@@ -46,8 +46,9 @@ def table_quality(raw: dict[str, DataFrame], table: str) -> DataFrame:
     if ref is None:
         stats = per_row.agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct"),
                             F.count_if(bad).alias("bad_dates"))
-        return stats.select(F.lit(table).alias("table_name"), "rows",
-                            (F.col("rows") - F.col("distinct")).alias("repeated_rows"),
+        rows = F.coalesce("rows", zero)  # an empty table has no sum
+        return stats.select(F.lit(table).alias("table_name"), rows.alias("rows"),
+                            (rows - F.col("distinct")).alias("repeated_rows"),
                             zero.alias("null_refs"), zero.alias("orphan_refs"),
                             F.col("bad_dates").cast("bigint").alias("bad_dates"))
     _, parent, parent_key = REFERENCES[table]

@@ -10,15 +10,10 @@ per key over all batch folders, which equals the batch rollup of everything
 read so far. A committed snapshot of that rollup is written every so many
 batches, and reads start from the newest snapshot.
 
-State stays bounded where the data allows it: usage events arrive roughly in
-date order and at most 400 days late, so their copies are de-duplicated within
-a watermark on the usage date and an id is remembered only for that window
-(late events inside it still count, see ``lateness``). Tickets, subscriptions
-and churn events come with no promise about arrival order (and churn dates may
-be unreadable), so their ids are remembered without a watermark: exact, with
-state proportional to their row counts, which are small next to usage. With the
-RocksDB state store provider the state lives on local disk of the executors,
-partitioned by key.
+Rows may arrive in any order and however late, so the ids of all rows are
+remembered, without a watermark: copies never count twice and no row is dropped.
+The state grows with the number of rows; with the RocksDB state store provider it
+lives on local disk of the executors, partitioned by key.
 """
 
 from __future__ import annotations
@@ -42,24 +37,20 @@ class StreamRollup:
     key: str                                   # the rollup's group key
     columns: tuple[str, ...]                   # input columns the rollup reads
     rollup: Callable[[DataFrame], DataFrame]
-    event_time: str | None                     # watermark column, if trustworthy
-    lateness: str = "431 days"
 
 
-# Usage events arrive up to 400 days late (plus ordering jitter): the
-# de-duplication window covers that.
 USAGE = StreamRollup("feature_usage", "subscription_id",
                      ("subscription_id", "usage_date", "usage_count", "usage_duration_secs",
                       "error_count", "is_beta_feature"),
-                     rollups.usage_by_subscription, "usage_date")
+                     rollups.usage_by_subscription)
 SUPPORT = StreamRollup("support_tickets", "account_id",
                        ("account_id", "resolution_time_hours", "first_response_time_minutes",
                         "satisfaction_score", "escalation_flag"),
-                       rollups.support_rollup, None)
+                       rollups.support_rollup)
 SUBSCRIPTIONS = StreamRollup("subscriptions", "account_id",
                              ("account_id", "mrr_amount", "upgrade_flag", "downgrade_flag"),
-                             rollups.subscription_rollup, None)
-CHURN = StreamRollup("churn_events", "account_id", ("account_id",), rollups.churn_label, None)
+                             rollups.subscription_rollup)
+CHURN = StreamRollup("churn_events", "account_id", ("account_id",), rollups.churn_label)
 
 
 def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir: str,
@@ -71,6 +62,8 @@ def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir:
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # Files count whatever their timestamp: by default, those a week older than the newest don't.
+    reader = reader.option("maxFileAge", "36500d")
     fs, hpath = hadoop_path(spark, source)
     if fs.isFile(hpath):
         # A table kept as one file: watch its folder, for that file name only.
@@ -79,13 +72,8 @@ def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir:
     stream = reader.parquet(source)
     key = RAW_KEYS[spec.table]
     typed = bind_schema(stream, spec.table).select(key, *spec.columns)
-    if spec.event_time:
-        typed = (typed.withColumn("_event_time", F.col(spec.event_time).cast("timestamp"))
-                 .withWatermark("_event_time", spec.lateness)
-                 .dropDuplicatesWithinWatermark([key]))
-    else:
-        typed = typed.dropDuplicates([key])
-    return spec.rollup(typed)
+    # No watermark: a row counts however late it arrives, and its copies never count twice.
+    return spec.rollup(typed.dropDuplicates([key]))
 
 
 def _writer(out_dir: str):

@@ -42,6 +42,12 @@ def test_one_class_gives_null(spark):
         assert roc_auc_approx(frame(spark, pairs)).first()["auc"] is None
 
 
+def test_approximate_auc_of_no_rows_is_null(spark):
+    empty = spark.createDataFrame([], "churn_risk_score double, churned int")
+    row = roc_auc_approx(empty).first()
+    assert (row["auc"], row["positives"], row["negatives"]) == (None, 0, 0)
+
+
 def test_quantile_rank_error(spark):
     rng = random.Random(3)
     scores = sorted(round(rng.random(), 2) for _ in range(2000))

@@ -58,3 +58,8 @@ def test_orphans_are_exact_matches(spark):
                    ("subscriptions", "s2", "A1", "orphan"),
                    ("subscriptions", "s3", None, "null_ref"),
                    ("support_tickets", "t1", "a2 ", "orphan")]
+
+
+def test_quality_of_empty_tables_is_all_zeros(spark):
+    for row in data_quality_report(as_delivered(spark)).collect():
+        assert list(row)[1:] == [0] * 5

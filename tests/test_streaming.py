@@ -10,6 +10,7 @@ from support import assert_same_rows, data_dir
 
 CASES = [
     (stream.USAGE, rollups.usage_by_subscription, "usage_date"),
+    (stream.USAGE, rollups.usage_by_subscription, None),
     # Delivered in date order and, below, out of order: no row may be dropped.
     (stream.SUPPORT, rollups.support_rollup, "submitted_at"),
     (stream.SUPPORT, rollups.support_rollup, None),
