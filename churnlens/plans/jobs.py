@@ -10,6 +10,7 @@ Model-backed jobs live in ``plans.training`` and ``plans.refresh``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import master as master_ops
 from churnlens.operators import quality, reports, rollups
@@ -102,6 +103,14 @@ def feature_adoption(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rollups.feature_adoption(usage, _clean(spark, raw_dir, "subscriptions"), accounts)
 
 
+def churn_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Churn events per month and reason; unreadable dates and missing reasons are groups of their own."""
+    events = raw.drop_copies(_raw(spark, raw_dir, "churn_events"), "churn_events",
+                             ["churn_date", "reason_code"])
+    month = F.trunc("churn_date", "month").alias("month")
+    return events.groupBy(month, "reason_code").agg(F.count(F.lit(1)).alias("churn_events"))
+
+
 # ---------------------------------------------------------------- master views
 
 def account_ratios(spark: SparkSession, raw_dir: str) -> DataFrame:
