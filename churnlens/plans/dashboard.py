@@ -1,14 +1,13 @@
 """One dashboard request: every panel for an industry and plan-tier selection.
 
-The selection is applied once and each panel is a lazy DataFrame over it; the
-caller decides whether to cache the selection. ``panels_long`` stacks all
-panel numbers into one long table (panel, item, metric, value) for clients that
-want a single result.
+Each panel is a lazy DataFrame over the selection. ``panels_long`` stacks all panels into one
+long table for clients that want a single result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,9 @@ from pyspark.sql import functions as F
 from churnlens.operators import experiment, reports
 from churnlens.plans.training import scored_master
 
-LONG_SCHEMA = ["panel", "item", "metric", "value"]
+#: What the panels read of the scored master.
+PANEL_COLUMNS = ("account_id", "account_name", "industry", "plan_tier", "churned", "avg_mrr",
+                 "total_usage", "total_tickets", "churn_risk_score")
 
 
 def dashboard_panels(scored: DataFrame, industries: Sequence[str] | None = None,
@@ -39,19 +40,22 @@ def dashboard_panels(scored: DataFrame, industries: Sequence[str] | None = None,
     }
 
 
-def _long(df: DataFrame, panel: str, item: str | None, metrics: list[str]) -> DataFrame:
-    label = F.col(item).cast("string") if item else F.lit(None).cast("string")
-    stacked = df.select(label.alias("item"), *[F.col(m).cast("double").alias(m) for m in metrics])
-    return (stacked.unpivot(["item"], metrics, "metric", "value")
-            .select(F.lit(panel).alias("panel"), "item", "metric", "value"))
+def _long(df: DataFrame, panel: str, item: str | None, metrics: Sequence[str] = (), texts: Sequence[str] = ()) -> DataFrame:
+    """One row for each row of ``df`` and metric: numbers in ``value``, texts in ``text``."""
+    empty = {"double": F.lit(None).cast("double"), "string": F.lit(None).cast("string")}
+    cells = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), empty["string"].alias("text")) for m in metrics]
+    cells += [F.struct(F.lit(t).alias("metric"), empty["double"].alias("value"), F.col(t).alias("text")) for t in texts]
+    label = F.col(item).cast("string") if item else empty["string"]
+    return df.select(F.lit(panel).alias("panel"), label.alias("item"), F.inline(F.array(*cells)))
 
 
 def panels_long(panels: dict[str, DataFrame]) -> DataFrame:
-    """The numeric content of every panel as (panel, item, metric, value) rows."""
+    """The content of every panel as (panel, item, metric, value, text) rows."""
     parts = [
+        _long(panels["filter_options"], "filter_options", "dimension", texts=["value"]),
         _long(panels["kpis"], "kpis", None, ["total_accounts", "churn_rate_pct", "avg_mrr"]),
         _long(panels["status_counts"], "status_counts", "status", ["accounts"]),
-        _long(panels["top_risk"], "top_risk", "account_id", ["rank", "churn_risk_score"]),
+        _long(panels["top_risk"], "top_risk", "account_id", ["rank", "churn_risk_score"], ["account_name", "industry", "plan_tier"]),
         _long(panels["risk_histogram"], "risk_histogram", "bin", ["lower", "upper", "accounts"]),
         _long(panels["risk_segments"], "risk_segments", "risk_segment", ["accounts"]),
         _long(panels["churn_by_industry"], "churn_by_industry", "industry", ["churn_rate"]),
@@ -60,10 +64,7 @@ def panels_long(panels: dict[str, DataFrame]) -> DataFrame:
         _long(panels["what_if"], "what_if", "group",
               ["arm_size", "churn_rate", "cohort_size", "uplift", "revenue_saved"]),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def model_top_risk_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -84,6 +85,12 @@ def model_retention_what_if(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dashboard_request(spark: SparkSession, raw_dir: str,
                       industries: Sequence[str] | None = None,
                       plan_tiers: Sequence[str] | None = None) -> DataFrame:
-    """Every panel for one selection over the model-scored master, as long rows."""
-    scored = scored_master(spark, raw_dir)
-    return panels_long(dashboard_panels(scored, industries, plan_tiers))
+    """Every panel for one selection over the model-scored master, as long rows.
+
+    The columns that the panels use are read once and kept until all panels are computed.
+    """
+    scored = scored_master(spark, raw_dir).select(*PANEL_COLUMNS).persist()
+    try:
+        return panels_long(dashboard_panels(scored, industries, plan_tiers)).checkpoint()
+    finally:
+        scored.unpersist()

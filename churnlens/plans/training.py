@@ -1,145 +1,123 @@
 """Training, saving, reloading and scoring the churn models.
 
-Trained models are kept as committed runs keyed by the fingerprint of the raw
-inputs and the training settings: each run holds the three fitted pipelines
-(feature encoding included), their hold-out AUCs and the logistic
-coefficients. Every job that needs a model takes the run for its inputs, and
-trains (once) only when there is none, so one set of inputs is fitted once no
-matter how many reports read its scores.
+Each fitted pipeline (feature encoding included) is stored with its hold-out AUC in a
+committed run, marked with the inputs that it was trained on. A job that needs a model takes
+the stored one for the present inputs and settings, and fits that model alone if there is none,
+so one set of inputs is fitted once however many reports read its scores.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 from churnlens.ml import features as feats
-from churnlens.ml.models import (
-    MODEL_NAMES,
-    TrainingSettings,
-    coefficients_frame,
-    metrics_frame,
-    probability,
-    score,
-    train_models,
-)
-from churnlens.plans.build import input_fingerprint, master_from_tables, report_master
-from churnlens.session import dataset_root
+from churnlens.ml.models import MODEL_NAMES, TrainedModels, TrainingSettings, probability, score, train_models
+from churnlens.plans.build import input_fingerprint, report_master, results_store
 from churnlens.sources.raw import drop_copies, read_raw, table_path
-from churnlens.sources.store import Run, RunStore, write_committed
+from churnlens.sources.store import Run
 
 SCORED_COLUMNS = ("account_id", "churned", "churn_risk_score")
 DASHBOARD_MODEL = "gradient_boosted_trees"
+#: The standard models without the feature that records past churn.
+BEHAVIOUR_ONLY = TrainingSettings(exclude=("churn_flag",))
 
 
-def settings_tag(settings: TrainingSettings) -> str:
-    text = repr(sorted(dataclasses.asdict(settings).items()))
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+def model_part(name: str, settings: TrainingSettings | None = None) -> str:
+    """Where a run keeps the model ``name``: models with other settings never take its place."""
+    values = dataclasses.asdict(settings or TrainingSettings())
+    values.pop("models")  # which others were fitted with it doesn't matter
+    return f"models/{hashlib.sha1(repr(sorted(values.items())).encode()).hexdigest()[:12]}/{name}"
 
 
-def model_store(spark: SparkSession, raw_dir: str, settings: TrainingSettings,
-                fmt: str = "parquet") -> RunStore:
-    key = f"{input_fingerprint(spark, raw_dir, fmt)}-{settings_tag(settings)}"
-    return RunStore(spark, f"{dataset_root(spark, raw_dir)}/models/{key}")
-
-
-def save_models(run: Run, trained) -> None:
+def save_models(run: Run, trained: TrainedModels, settings: TrainingSettings) -> None:
     """Write the fitted pipelines, AUCs and coefficients into ``run`` (not committed)."""
-    spark = run.spark
-    for name, pipeline in trained.pipelines.items():
-        pipeline.write().save(run.path(name))
-    run.write_table(metrics_frame(spark, trained).coalesce(1), "model_auc")
-    run.write_table(coefficients_frame(spark, trained).coalesce(1), "coefficients")
-
-
-def fit_and_save(spark: SparkSession, master: DataFrame, store: RunStore,
-                 settings: TrainingSettings) -> Run:
-    """Train every model once on ``master`` and commit them as a new run."""
-    master = master.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trained = train_models(master, settings)
-    finally:
-        master.unpersist()
-    run = store.begin()
-    save_models(run, trained)
-    run.commit()
-    return run
-
-
-def trained_run(spark: SparkSession, raw_dir: str, settings: TrainingSettings | None = None,
-                fmt: str = "parquet") -> Run:
-    """The committed model run for these inputs and settings, training it if missing."""
+    for metrics in trained.metrics:
+        name = metrics[0]
+        part = model_part(name, settings)
+        trained.pipelines[name].write().save(run.path(f"{part}/pipeline"))
+        auc = run.spark.createDataFrame([metrics], "model string, auc double, n_train bigint, n_test bigint")
+        run.write_table(auc.coalesce(1), f"{part}/auc")
+        if name == "logistic_regression":
+            weights = run.spark.createDataFrame(trained.coefficients, "feature string, coefficient double")
+            run.write_table(weights.coalesce(1), f"{part}/coefficients")
+
+
+def trained_runs(spark: SparkSession, raw_dir: str, names: Sequence[str] = MODEL_NAMES,
+                 settings: TrainingSettings | None = None, retrain: bool = False) -> dict[str, Run]:
+    """The run that holds each model for the present inputs. Those missing are trained, with ``retrain`` all."""
     settings = settings or TrainingSettings()
-    store = model_store(spark, raw_dir, settings, fmt)
-    run = store.latest()
-    if run is None:
-        run = fit_and_save(spark, report_master(spark, raw_dir, fmt), store, settings)
-    return run
+    store, inputs = results_store(spark, raw_dir), input_fingerprint(spark, raw_dir)
+    found = {n: None if retrain else store.latest(model_part(n, settings), inputs) for n in names}
+    missing = tuple(n for n, run in found.items() if run is None)
+    if missing:
+        run = store.begin()
+        trained = train_models(report_master(spark, raw_dir), dataclasses.replace(settings, models=missing))
+        save_models(run, trained, settings)
+        run.commit(inputs)
+        found |= dict.fromkeys(missing, run)
+    return found
 
 
-def load_pipeline(run: Run, name: str = DASHBOARD_MODEL) -> PipelineModel:
-    if name not in MODEL_NAMES:
-        raise ValueError(f"unknown model {name!r}")
-    return PipelineModel.load(run.path(name))
+def load_pipeline(run: Run, name: str = DASHBOARD_MODEL, settings: TrainingSettings | None = None) -> PipelineModel:
+    return PipelineModel.load(run.path(f"{model_part(name, settings)}/pipeline"))
 
 
 # ---------------------------------------------------------------- jobs
 
-def train_churn_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+def train_churn_models(spark: SparkSession, raw_dir: str, settings: TrainingSettings | None = None,
+                       retrain: bool = False) -> DataFrame:
     """Hold-out ROC AUC of the three models: (model, auc, n_train, n_test)."""
-    run = trained_run(spark, raw_dir)
-    return spark.read.parquet(run.path("model_auc")).orderBy("model")
+    runs = trained_runs(spark, raw_dir, settings=settings, retrain=retrain)
+    paths = [run.path(f"{model_part(name, settings)}/auc") for name, run in runs.items()]
+    return spark.read.parquet(*paths).orderBy("model")
 
 
-def scored_store(spark: SparkSession, raw_dir: str, run: Run) -> RunStore:
-    """Stored scores of the master under the model run ``run``."""
-    return RunStore(spark, f"{dataset_root(spark, raw_dir)}/scored/{run.run_id}")
+def train_churn_models_without_churn_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The same for models that don't see ``churn_flag``: what behaviour alone tells."""
+    return train_churn_models(spark, raw_dir, BEHAVIOUR_ONLY)
 
 
-def scored_master(spark: SparkSession, raw_dir: str, model: str = DASHBOARD_MODEL
-                  ) -> DataFrame:
-    """The master with ``churn_risk_score`` from the saved model.
+def scored_master(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The master with ``churn_risk_score`` from the boosted model.
 
-    Reads the scores :func:`score_accounts` stored for the same model run when
-    there are any; otherwise scores the master lazily.
+    Reads the scores that a refresh or :func:`score_accounts` stored for the present
+    inputs, unless the model was trained anew since; otherwise scores the master lazily.
     """
-    run = trained_run(spark, raw_dir)
-    if model == DASHBOARD_MODEL:
-        stored = scored_store(spark, raw_dir, run).latest()
-        if stored is not None:
-            return spark.read.parquet(stored.path("scored_master"))
-    return score(load_pipeline(run, model), report_master(spark, raw_dir))
+    run = trained_runs(spark, raw_dir, [DASHBOARD_MODEL])[DASHBOARD_MODEL]
+    stored = results_store(spark, raw_dir).latest("scored", input_fingerprint(spark, raw_dir))
+    if stored and stored.run_id >= run.run_id:
+        return spark.read.parquet(stored.path("scored"))
+    return score(load_pipeline(run), report_master(spark, raw_dir))
 
 
 def score_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Score every account with the boosted model and store master plus score.
 
-    The scored table is stored as its own committed run, filed under the model
-    run that produced it and apart from the master, which is left unchanged.
+    The scored table is a part of its own, apart from the master, which is left unchanged.
     """
-    run = trained_run(spark, raw_dir)
-    scored = score(load_pipeline(run), report_master(spark, raw_dir))
-    _, stored = write_committed(spark, scored_store(spark, raw_dir, run).root,
-                                {"scored_master": scored})
-    return stored["scored_master"].select(*SCORED_COLUMNS)
+    model = trained_runs(spark, raw_dir, [DASHBOARD_MODEL])[DASHBOARD_MODEL]
+    inputs = input_fingerprint(spark, raw_dir)
+    run = results_store(spark, raw_dir).begin()
+    stored = run.write_table(score(load_pipeline(model), report_master(spark, raw_dir)), "scored")
+    run.commit(inputs)
+    return stored.select(*SCORED_COLUMNS)
 
 
 def saved_model_rescore(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reload the saved boosted pipeline in a fresh session, without refitting, and
     rescore every account, as a restarted service would."""
-    run = trained_run(spark, raw_dir)
+    run = trained_runs(spark, raw_dir, [DASHBOARD_MODEL])[DASHBOARD_MODEL]
     session = spark.newSession()
-    pipeline = PipelineModel.load(run.path(DASHBOARD_MODEL))
-    return score(pipeline, report_master(session, raw_dir)).select(
-        "account_id", "churn_risk_score")
+    return score(load_pipeline(run), report_master(session, raw_dir)).select("account_id", "churn_risk_score")
 
 
 def _test_predictions(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
-    run = trained_run(spark, raw_dir)
+    run = trained_runs(spark, raw_dir, [model])[model]
     master = report_master(spark, raw_dir).where(feats.is_test())
     scored = load_pipeline(run, model).transform(master)
     return scored.select("account_id", probability(scored).alias("probability"))
@@ -157,13 +135,14 @@ def fit_random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fit_logistic_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weights of the L2 logistic regression on z-scored features, plus the intercept."""
-    run = trained_run(spark, raw_dir)
-    return spark.read.parquet(run.path("coefficients"))
+    name = "logistic_regression"
+    run = trained_runs(spark, raw_dir, [name])[name]
+    return spark.read.parquet(run.path(f"{model_part(name)}/coefficients"))
 
 
 def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Model features per account in long form: (account_id, feature, value)."""
-    master = master_from_tables(spark, raw_dir)
+    master = report_master(spark, raw_dir)
     # The levels need only the account text columns; the rest of the plan is
     # pruned away for that step.
     spec = feats.feature_spec(master)
@@ -173,7 +152,7 @@ def encode_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """z-scores of every feature from training-account statistics: (account_id, feature, z)."""
-    master = master_from_tables(spark, raw_dir)
+    master = report_master(spark, raw_dir)
     spec = feats.feature_spec(master)
     encoded = feats.encoding_pipeline(spec, spark=spark).transform(master)
     scaler = feats.fit_standardizer(encoded.where(~feats.is_test()))

@@ -40,6 +40,11 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
     return spark
 
 
+def has_storage(spark: SparkSession) -> bool:
+    """Whether a folder for stored results is set; reports work without one."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, models and stream checkpoints.
 
@@ -57,7 +62,7 @@ def storage_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of stored results changes, so results written in
 # an older layout are never read back.
-STORAGE_LAYOUT = 3
+STORAGE_LAYOUT = 4
 
 
 def dataset_root(spark: SparkSession, input_dir: str, area: str = "churnlens") -> str:

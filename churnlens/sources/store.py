@@ -76,7 +76,10 @@ class Run:
         writer.parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def commit(self) -> None:
+    def commit(self, inputs: str | None = None) -> None:
+        """Make the run visible; ``inputs`` names the input data that it was made from."""
+        if inputs:
+            touch(self.spark, f"{self.folder}/_INPUTS-{inputs}")
         touch(self.spark, f"{self.folder}/{COMMIT_MARKER}")
 
     @property
@@ -104,17 +107,32 @@ class RunStore:
                     runs.append(run)
         return runs
 
-    def latest(self) -> Run | None:
-        runs = self.committed_runs()
-        return runs[-1] if runs else None
+    def latest(self, part: str | None = None, inputs: str | None = None) -> Run | None:
+        """The newest committed run, if asked for of those that hold ``part`` or were made from ``inputs``."""
+        for name in sorted(list_dirs(self.spark, self.root), reverse=True):
+            if name.startswith("run="):
+                run = Run(self.spark, self.root, name[len("run="):])
+                wanted = [COMMIT_MARKER] + [part] * bool(part) + [f"_INPUTS-{inputs}"] * bool(inputs)
+                if all(path_exists(self.spark, run.path(w)) for w in wanted):
+                    return run
+        return None
 
     def read_table(self, name: str) -> DataFrame:
-        run = self.latest()
+        run = self.latest(name)
         if run is None:
-            raise FileNotFoundError(f"no committed run below {self.root}")
+            raise FileNotFoundError(f"no committed run with {name!r} below {self.root}")
         return self.spark.read.parquet(run.path(name))
 
 
+def file_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """(path, modificationTime, length) of every file at ``paths``; their contents are not read."""
+    session = spark.newSession()
+    # Only names are read, so a few tasks do for any volume of data.
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 60))
+    files = session.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "modificationTime", "length")
+
+
 def write_committed(spark: SparkSession, root: str, tables: dict[str, DataFrame]
                     ) -> tuple[Run, dict[str, DataFrame]]:
     """Write ``tables`` as one run below ``root``, commit it, and read them back."""

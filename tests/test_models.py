@@ -4,14 +4,13 @@ import hashlib
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.ml import features as feats
-from churnlens.ml.models import TrainingSettings, fit_logistic, score, train_models
+from churnlens.ml.models import MODEL_NAMES, TrainingSettings, fit_logistic, score, train_models
 from churnlens.operators.reference_sql import (
     ENCODE_FEATURES_SQL,
     STANDARDIZE_FEATURES_SQL,
@@ -20,8 +19,9 @@ from churnlens.operators.reference_sql import (
 from churnlens.plans.build import master_from_tables
 from churnlens.plans.training import (
     encode_features,
-    fit_and_save,
     load_pipeline,
+    model_part,
+    save_models,
     standardize_features,
     train_test_split,
 )
@@ -109,15 +109,13 @@ SMALL = TrainingSettings(forest_trees=20, boost_rounds=20)
 
 def test_models_learn_and_reload(spark, store_root):
     master = master_from_tables(spark, data_dir("sf0.01"))
-    run = fit_and_save(spark, master, RunStore(spark, store_root), SMALL)
-    aucs = {r["model"]: r for r in spark.read.parquet(run.path("model_auc")).collect()}
-    assert set(aucs) == {"logistic_regression", "random_forest", "gradient_boosted_trees"}
-    for r in aucs.values():
-        assert r["auc"] >= 0.65 and r["n_train"] + r["n_test"] == master.count()
-    pipeline = load_pipeline(run)
-    first = score(pipeline, master).select("account_id", "churn_risk_score")
-    again = score(PipelineModel.load(run.path("gradient_boosted_trees")),
-                  master.repartition(3)).select("account_id", "churn_risk_score")
+    run = RunStore(spark, store_root).begin()
+    save_models(run, train_models(master, SMALL), SMALL)
+    for name in MODEL_NAMES:
+        found = spark.read.parquet(run.path(f"{model_part(name, SMALL)}/auc")).first()
+        assert found["auc"] >= 0.65 and found["n_train"] + found["n_test"] == master.count()
+    first = score(load_pipeline(run, settings=SMALL), master).select("account_id", "churn_risk_score")
+    again = score(load_pipeline(run, settings=SMALL), master.repartition(3)).select("account_id", "churn_risk_score")
     stats = first.agg(F.min("churn_risk_score"), F.max("churn_risk_score"),
                       F.count_if(F.isnan("churn_risk_score"))).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == 0
