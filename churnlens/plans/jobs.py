@@ -9,11 +9,13 @@ Model-backed jobs live in ``plans.training`` and ``plans.refresh``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import master as master_ops
-from churnlens.operators import quality, reports, rollups
+from churnlens.operators import history, quality, reports, rollups
 from churnlens.plans.build import report_master
 from churnlens.session import dataset_root
 from churnlens.sources import raw
@@ -111,6 +113,58 @@ def churn_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
     return events.groupBy(month, "reason_code").agg(F.count(F.lit(1)).alias("churn_events"))
 
 
+# ---------------------------------------------------------------- history
+
+#: The exports cover events up to this day.
+EXPORTS_END = dt.date(2026, 12, 31)
+QUARTER_ENDS = tuple(dt.date(year, month, day) for year in range(2022, 2027)
+                     for month, day in ((3, 31), (6, 30), (9, 30), (12, 31)))
+
+
+def _columns(spark: SparkSession, raw_dir: str, table: str, *columns: str) -> DataFrame:
+    return raw.drop_copies(_raw(spark, raw_dir, table), table, list(columns))
+
+
+def upgrade_funnel_by_industry(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.upgrade_funnel(
+        _columns(spark, raw_dir, "accounts", "industry", "plan_tier"),
+        _columns(spark, raw_dir, "subscriptions", "account_id", "is_trial", "upgrade_flag"))
+
+
+def support_latency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.support_latency(
+        _columns(spark, raw_dir, "accounts", "plan_tier", "seats"),
+        _columns(spark, raw_dir, "support_tickets", "account_id", "first_response_time_minutes", "resolution_time_hours"))
+
+
+def usage_trend_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.usage_trend(
+        _columns(spark, raw_dir, "accounts"), _columns(spark, raw_dir, "subscriptions", "account_id"),
+        _columns(spark, raw_dir, "feature_usage", "subscription_id", "usage_date", "usage_count"),
+        _columns(spark, raw_dir, "churn_events", "account_id", "churn_date"))
+
+
+def revenue_cohorts_by_referral(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.revenue_cohorts(
+        _columns(spark, raw_dir, "accounts", "referral_source", "signup_date"),
+        _columns(spark, raw_dir, "subscriptions", "account_id", "start_date", "end_date", "mrr_amount"), EXPORTS_END)
+
+
+def account_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer at each quarter end, for forecasts without hindsight."""
+    return history.account_snapshots({
+        "accounts": _columns(spark, raw_dir, "accounts", "signup_date"),
+        "subscriptions": _columns(spark, raw_dir, "subscriptions", "account_id", "start_date", "end_date", "mrr_amount"),
+        "feature_usage": _columns(spark, raw_dir, "feature_usage", "subscription_id", "usage_date", "usage_count", "error_count"),
+        "support_tickets": _columns(spark, raw_dir, "support_tickets", "account_id", "submitted_at"),
+        "churn_events": _columns(spark, raw_dir, "churn_events", "account_id", "churn_date"),
+    }, QUARTER_ENDS, EXPORTS_END)
+
+
+def support_workload_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.support_workload(_columns(spark, raw_dir, "support_tickets", "priority", "submitted_at"))
+
+
 # ---------------------------------------------------------------- master views
 
 def account_ratios(spark: SparkSession, raw_dir: str) -> DataFrame:

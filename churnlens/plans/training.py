@@ -13,13 +13,17 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.ml import features as feats
-from churnlens.ml.models import MODEL_NAMES, TrainedModels, TrainingSettings, probability, score, train_models
+from churnlens.ml.models import MODEL_NAMES, TrainedModels, TrainingSettings, fit_boosted, probability, score, train_models
 from churnlens.plans.build import input_fingerprint, report_master, results_store
+from churnlens.plans.jobs import account_snapshots
+from churnlens.session import dataset_root
 from churnlens.sources.raw import drop_copies, read_raw, table_path
-from churnlens.sources.store import Run
+from churnlens.sources.store import Run, RunStore
 
 SCORED_COLUMNS = ("account_id", "churned", "churn_risk_score")
 DASHBOARD_MODEL = "gradient_boosted_trees"
@@ -165,3 +169,34 @@ def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     accounts = drop_copies(read_raw(spark, table_path(raw_dir, "accounts"), "accounts"),
                            "accounts", [])
     return feats.train_test_split(accounts)
+
+
+FORECAST_KEYS = ("snapshot_date", "account_id", "churned_next_90d")
+
+
+def churn_forecast(spark: SparkSession, raw_dir: str, train_until: str = "2025-09-30",
+                   settings: TrainingSettings | None = None) -> DataFrame:
+    """Which customers will leave within 90 days: (snapshot_date, account_id, churned_next_90d, probability).
+
+    The boosted model learns from the quarter ends up to ``train_until`` and judges the later
+    ones, so its skill can be measured on accounts as they stood before anything was known.
+    The pipeline and the forecast are stored in one run.
+    """
+    settings = settings or TrainingSettings()
+    run = RunStore(spark, f"{dataset_root(spark, raw_dir)}/forecast").begin()
+    snapshots = run.write_table(account_snapshots(spark, raw_dir), "snapshots")
+    inputs = [c for c in snapshots.columns if c not in FORECAST_KEYS]
+    past = snapshots.where(F.col("snapshot_date") <= F.lit(train_until).cast("date"))
+    past = past.withColumn("label", F.col("churned_next_90d").cast("double"))
+    past = past.repartition(settings.partitions, "account_id").sortWithinPartitions("account_id", "snapshot_date")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    train = assembler.transform(past).select("features", "label").persist()
+    try:
+        pipeline = PipelineModel([assembler, fit_boosted(train, settings)])
+    finally:
+        train.unpersist()
+    pipeline.write().save(run.path("pipeline"))
+    judged = pipeline.transform(snapshots.where(F.col("snapshot_date") > F.lit(train_until).cast("date")))
+    stored = run.write_table(judged.select(*FORECAST_KEYS, probability(judged).alias("probability")), "forecast")
+    run.commit()
+    return stored
