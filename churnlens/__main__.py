@@ -4,6 +4,7 @@
     python -m churnlens refresh   /data/exports/2026-12
     python -m churnlens quality   /data/exports/2026-12
     python -m churnlens dashboard /data/exports/2026-12 --industry DevTools --plan-tier Pro
+    python -m churnlens build     /data/exports/2026-12 --csv export_
 
 Submit it with ``spark-submit -m churnlens ...`` or run it with a local master
 (``--master local[8]``). Results are stored below ``spark.checkpoint.dir``.
@@ -14,7 +15,9 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from churnlens.session import build_session
+from churnlens.session import build_session, dataset_root
+from churnlens.sources.raw import stage_exports
+from churnlens.sources.store import new_run_id
 
 JOBS = ("build", "refresh", "quality", "orphans", "train", "score", "dashboard",
         "what-if", "feature-adoption")
@@ -55,10 +58,15 @@ def main(argv: Sequence[str] | None = None) -> None:
                         help="dashboard selection; repeat for several")
     parser.add_argument("--plan-tier", action="append", dest="plan_tiers",
                         help="dashboard selection; repeat for several")
+    parser.add_argument("--csv", nargs="?", const="", metavar="PREFIX",
+                        help="the exports are CSV files, named PREFIX and the table's name; they are staged as Parquet first")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = run(args.job, spark, args.raw_dir, args.industries, args.plan_tiers)
+    raw_dir = args.raw_dir
+    if args.csv is not None:
+        raw_dir = stage_exports(spark, raw_dir, f"{dataset_root(spark, raw_dir)}/staged/{new_run_id()}", args.csv)
+    result = run(args.job, spark, raw_dir, args.industries, args.plan_tiers)
     result.show(args.rows, truncate=False)
 
 

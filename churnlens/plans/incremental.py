@@ -8,7 +8,8 @@ The merge keeps small additive state next to the master instead of history:
   and churn events;
 * ``subscription_sums``: per subscription id, its owning account (once the
   subscription has arrived) and the four usage totals;
-* ``log``: the slices merged so far, in order, with the id of each merge.
+* ``log``: the slices merged so far, in order, with the id of each merge and a digest of
+  the slice's rows: a slice is known by its content, so new rows under an old name count.
 
 Each delivery (a slice of all five tables) is typed, de-duplicated by key,
 and stripped of rows whose key an earlier merge already counted. Those ids are
@@ -29,6 +30,7 @@ merging a slice again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +69,15 @@ class MasterMerger:
     def state(self) -> Run | None:
         return self.store.latest()
 
-    def _log(self, run: Run | None) -> list[tuple[str, str]]:
-        """(slice, merge id) of every merge in ``run``'s state, oldest first."""
+    def _log(self, run: Run | None) -> list[tuple[str, str, str]]:
+        """(slice, merge id, content) of every merge in ``run``'s state, oldest first."""
         if run is None:
             return []
         rows = self.spark.read.parquet(run.path("log")).orderBy("position").collect()
-        return [(r["slice"], r["merge_id"]) for r in rows]
+        return [(r["slice"], r["merge_id"], r["content"]) for r in rows]
 
     def merged_slices(self) -> list[str]:
-        return [name for name, _ in self._log(self.state())]
+        return [name for name, *_ in self._log(self.state())]
 
     def master(self) -> DataFrame:
         """The stored master after the last committed merge."""
@@ -175,12 +177,13 @@ class MasterMerger:
 
     def merge(self, name: str, slice_tables: dict[str, DataFrame]) -> bool:
         """Merge one slice (typed raw tables, copies allowed). Returns False when a
-        slice of that name is already merged."""
+        slice with the same rows is already merged."""
         previous = self.state()
         log = self._log(previous)
-        if name in [n for n, _ in log]:
+        content = slice_digest(slice_tables)
+        if content in [c for *_, c in log]:
             return False
-        merge_ids = [m for _, m in log]
+        merge_ids = [m for _, m, _ in log]
         new = {t: self._new_rows(t, df, merge_ids) for t, df in slice_tables.items()}
         new = {t: df.persist() for t, df in new.items()}
         try:
@@ -189,8 +192,8 @@ class MasterMerger:
                 day = ["_day"] if ID_DAYS[table] else []
                 ids = df.select(RAW_KEYS[table], *day)
                 if day:
-                    # One file per month and merge.
-                    ids = ids.repartition("_day")
+                    # About one file per month; adaptive execution splits large months.
+                    ids = ids.hint("rebalance", "_day")
                 writer = ids.write.mode("errorifexists")
                 if day:
                     writer = writer.partitionBy("_day")
@@ -212,10 +215,10 @@ class MasterMerger:
                     accounts_new if previous is None
                     else read("accounts").unionByName(accounts_new), "accounts"),
             }
-            entries = log + [(name, run.run_id)]
+            entries = log + [(name, run.run_id, content)]
             run.write_table(self.spark.createDataFrame(
-                [(i, n, m) for i, (n, m) in enumerate(entries)],
-                "position int, slice string, merge_id string").coalesce(1), "log")
+                [(i, *entry) for i, entry in enumerate(entries)],
+                "position int, slice string, merge_id string, content string").coalesce(1), "log")
             run.write_table(master_from_state(state), "master")
             run.commit()
         finally:
@@ -230,6 +233,13 @@ class MasterMerger:
         return self.master()
 
 
+def slice_digest(tables: dict[str, DataFrame]) -> str:
+    """A name for the rows of a slice, whatever their order: per table, their number and the sum of their hashes."""
+    parts = [df.agg(F.lit(table).alias("table"), F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("total")) for table, df in sorted(tables.items())]
+    return "|".join(f"{r.table}:{r.n}:{r.total}" for r in sorted(reduce(DataFrame.unionByName, parts).collect()))
+
+
 def master_from_state(state: dict[str, DataFrame]) -> DataFrame:
     """The 28-column master from the merge state, with the full build's fills and ratios."""
     def mean(total, n):

@@ -80,7 +80,10 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     elif fmt == "csv":
         # Everything as text first: an explicit schema would bind by position.
         df = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", table == "churn_events")
+              # Names and comments may hold line breaks. An unquoted empty field is null and a
+              # quoted one empty text, so null needs a mark that no text has.
+              .option("multiLine", table in ("accounts", "churn_events"))
+              .option("nullValue", "\x00null").option("emptyValue", "")
               .option("mode", "PERMISSIVE").csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
@@ -146,3 +149,15 @@ def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet",
                 prefix: str = "") -> dict[str, DataFrame]:
     """All five raw exports, typed and de-duplicated."""
     return {t: drop_copies(df, t) for t, df in read_tables(spark, base_dir, fmt, prefix).items()}
+
+
+def stage_exports(spark: SparkSession, csv_dir: str, staged_dir: str, prefix: str = "") -> str:
+    """Turn CSV exports named ``<prefix><table>.csv`` into the Parquet folder that every job reads.
+
+    Text is read once, however many jobs follow. Text dates stay as delivered, for the
+    quality checks. Returns ``staged_dir``, which must be new.
+    """
+    for table in TABLES:
+        rows = read_raw(spark, table_path(csv_dir, table, "csv", prefix), table, "csv", parse_dates=False)
+        rows.write.parquet(table_path(staged_dir, table))
+    return staged_dir

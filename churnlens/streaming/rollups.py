@@ -28,7 +28,11 @@ from churnlens.operators import rollups
 from churnlens.schemas import RAW_KEYS
 from churnlens.session import dataset_root
 from churnlens.sources.raw import bind_schema, table_path
-from churnlens.sources.store import RunStore, hadoop_path, list_dirs
+from churnlens.sources.store import RunStore, file_table, hadoop_path, list_dirs
+
+
+#: A batch reads about so much, be it one file or thousands.
+BATCH_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -54,14 +58,14 @@ CHURN = StreamRollup("churn_events", "account_id", ("account_id",), rollups.chur
 
 
 def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The streaming rollup of ``spec`` over the Parquet files at ``source``.
 
     Returns the streaming DataFrame of rollup updates (update output mode);
     :func:`run_rollup_stream` runs it into ``out_dir``.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Files count whatever their timestamp: by default, those a week older than the newest don't.
     reader = reader.option("maxFileAge", "36500d")
     fs, hpath = hadoop_path(spark, source)
@@ -83,9 +87,9 @@ def _writer(out_dir: str):
 
 
 def run_rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir: str,
-                      files_per_batch: int = 1) -> None:
+                      batch_bytes: int = BATCH_BYTES) -> None:
     """Process every file available at ``source`` and stop; resumable from ``out_dir``."""
-    updates = rollup_stream(spark, source, spec, out_dir, files_per_batch)
+    updates = rollup_stream(spark, source, spec, out_dir, batch_bytes)
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(_writer(out_dir))
@@ -145,10 +149,33 @@ def batches_since_snapshot(spark: SparkSession, out_dir: str) -> int:
     return sum(1 for b in batches if b > upto)
 
 
+def stream_folder(spark: SparkSession, source: str, root: str) -> str:
+    """Where the stream over the files at ``source`` keeps its state, below ``root``.
+
+    A stream reads each file name once. If a file that it may have read was replaced or removed, its
+    rows can't be taken back from the rollup, so the stream starts anew in another folder.
+    """
+    store, files = RunStore(spark, f"{root}/files"), file_table(spark, source)
+    last = store.latest()
+    folder = None
+    if last:
+        known = spark.read.parquet(last.path("files"))
+        folder = spark.read.parquet(last.path("folder")).first()["folder"]
+        if not known.join(files, ["path", "length", "modificationTime"], "left_anti").isEmpty():
+            folder = None
+    run = store.begin()
+    folder = folder or run.run_id
+    run.write_table(files, "files")
+    run.write_table(spark.createDataFrame([(folder,)], "folder string"), "folder")
+    run.commit()
+    return f"{root}/{folder}"
+
+
 def _job(spec: StreamRollup, compact_after: int = 50):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        out_dir = f"{dataset_root(spark, raw_dir)}/streams/{spec.table}"
-        run_rollup_stream(spark, table_path(raw_dir, spec.table), spec, out_dir)
+        source = table_path(raw_dir, spec.table)
+        out_dir = stream_folder(spark, source, f"{dataset_root(spark, raw_dir)}/streams/{spec.table}")
+        run_rollup_stream(spark, source, spec, out_dir)
         if batches_since_snapshot(spark, out_dir) >= compact_after:
             compact_rollup(spark, out_dir, spec.key)
         return current_rollup(spark, out_dir, spec.key)

@@ -30,9 +30,10 @@ def test_merged_master_equals_full_build(spark, store_root):
     master = merger.merge_all(slices)
     want = duck_frame(folder, ACCOUNT_MASTER_SQL)
     assert_same_rows(master, want, ["account_id"], rel=1e-9)
-    # Merging the same deliveries again changes nothing, by name or by content.
+    # Merging the same rows again changes nothing, under whatever name.
     assert merger.merge("first", slices[0][1]) is False
-    merger.merge("first again", slices[0][1])
+    assert merger.merge("first again", slices[0][1]) is False
+    assert merger.merge("third", {t: df.where(F.col(DATES[t]).isNotNull()) for t, df in raw.items()})
     assert_same_rows(merger.master(), want, ["account_id"], rel=1e-9)
 
 
@@ -52,6 +53,14 @@ def test_restart_resumes_after_a_stopped_merge(spark, store_root):
     assert_same_rows(master, duck_frame(folder, ACCOUNT_MASTER_SQL), ["account_id"], rel=1e-9)
 
 
+def test_new_rows_under_a_known_name_are_merged(spark, store_root):
+    raw = read_tables(spark, data_dir("odd"))
+    merger = MasterMerger(spark, store_root)
+    merger.merge("2026", {t: df.where(F.year(DATES[t]) <= 2023) for t, df in raw.items()})
+    assert merger.merge("2026", raw)
+    assert_same_rows(merger.master(), duck_frame(data_dir("odd"), ACCOUNT_MASTER_SQL), ["account_id"], rel=1e-9)
+
+
 def test_every_table_has_a_date_to_slice_on():
     assert set(DATES) == set(TABLES)
 

@@ -51,3 +51,20 @@ def test_stream_equals_batch_across_files_and_restarts(spark, store_root, spec,
     stream.run_rollup_stream(spark, files, spec, out)
     again = stream.current_rollup(spark, out, spec.key)
     assert_same_rows(again, want.toPandas(), [spec.key], rel=1e-9)
+
+
+def test_a_replaced_export_is_counted_anew(spark, store_root):
+    whole = spark.read.parquet(table_path(data_dir("odd"), "support_tickets"))
+    export = f"{store_root}/support_tickets.parquet"
+    for rows in (whole.limit(100), whole, whole):
+        rows.coalesce(1).write.mode("overwrite").parquet(export)
+        found = stream.support_rollup_stream(spark, store_root)
+        want = rollups.support_rollup(drop_copies(read_raw(spark, export, "support_tickets"), "support_tickets"))
+        assert_same_rows(found, want.toPandas(), ["account_id"], rel=1e-9)
+
+
+def test_many_small_files_are_one_batch(spark, store_root):
+    whole = spark.read.parquet(table_path(data_dir("odd"), "churn_events"))
+    whole.repartition(6).write.parquet(f"{store_root}/source")
+    stream.run_rollup_stream(spark, f"{store_root}/source", stream.CHURN, f"{store_root}/out")
+    assert stream.batches_since_snapshot(spark, f"{store_root}/out") == 1
