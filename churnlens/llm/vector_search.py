@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 TRAINING_VECTORS = 50_000
 #: At most so many lists; each executor holds their centroids.
 MOST_LISTS = 16_384
+#: One task compares at most about so many queries with its part of a list.
+TASK_QUERIES = 4096
 
 
 @dataclass
@@ -142,6 +144,11 @@ def nearest_vectors(
     parts = F.broadcast(parts)  # at most MOST_LISTS rows
     posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     asked = queries.mapInPandas(post(lists_searched, spread), row).select("vec_id", "embedding", F.explode("lists").alias("list"))
+    asked = asked.checkpoint()
+    # So are the queries of a list that many of them ask.
+    turns = F.broadcast(asked.groupBy("list").agg(F.ceil(F.count("*") / TASK_QUERIES).cast("int").alias("turns")))
+    posted = posted.join(turns, "list").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+    asked = asked.join(turns, "list").withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.col("turns")).cast("int"))
     asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def search(key: tuple, stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -156,8 +163,9 @@ def nearest_vectors(
             found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": distances[best]}))
         return pd.concat(found)
 
-    keep = ["list", "part", "vec_id", "embedding"]
-    groups = posted.select(keep).groupBy("list", "part").cogroup(asked.select(keep).groupBy("list", "part"))
+    task = ["list", "part", "turn"]
+    keep = [*task, "vec_id", "embedding"]
+    groups = posted.select(keep).groupBy(task).cogroup(asked.select(keep).groupBy(task))
     near = groups.applyInPandas(search, f"query_id {id_type}, vec_id {id_type}, score double")
     near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

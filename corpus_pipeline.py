@@ -12,11 +12,17 @@ from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii
 from churnlens.llm.tables import broadcast_if_small
 
 
+def _with_packed_columns(docs: DataFrame) -> DataFrame:
+    """(text, rest): all other columns as one, so that none can be taken for a column that an operator adds."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; `lang` says which, if it was null."""
-    found = language_id.identify_languages(docs, language_id.train_language_model(docs))
+    found = language_id.identify_languages(_with_packed_columns(docs), language_id.train_language_model(docs))
     kept = found.where(F.col("lang_pred") != "und")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rest = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
+    return kept.select("text", rest.alias("rest")).select("text", "rest.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,14 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any item of the benchmark table."""
-    found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Documents without any item of the benchmark table; they are told by their text, as ids can be null."""
+    digest = F.md5(F.col("text").cast("binary"))
+    found = decontamination.find_benchmark_items(docs.select(digest.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = broadcast_if_small(found.select(F.col("doc_id").alias("leaking text")).distinct())
+    return docs.join(leaks, digest == F.col("leaking text"), "left_anti")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced; `n_chars` is the new length."""
-    cleaned = pii.sanitise(docs).withColumn("text", F.col("clean"))
+    cleaned = pii.sanitise(_with_packed_columns(docs)).select(F.col("clean").alias("text"), "rest.*")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
