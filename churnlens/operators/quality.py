@@ -8,8 +8,7 @@ repaired.
 Both collapse each child table by reference value before looking at the
 parent: a reference held by a large share of all rows (one very large
 subscription, say) becomes a single pre-aggregated row, and only those rows are
-joined to the parent keys. Adaptive execution broadcasts a side of such a join
-only when it is measured to be small.
+joined to the parent keys.
 """
 
 from __future__ import annotations
@@ -20,6 +19,9 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import is_bad_date
 from churnlens.schemas import RAW_KEYS, REFERENCES, TABLES, TEXT_DATE_COLUMNS
 
+# So many reference values at most are copied to every executor.
+BROADCAST_VALUES = 1_000_000
+
 QUALITY_COLUMNS = ["table_name", "rows", "repeated_rows", "null_refs", "orphan_refs",
                    "bad_dates"]
 
@@ -88,20 +90,21 @@ def orphan_rows(raw: dict[str, DataFrame]) -> DataFrame:
 
     Columns: table_name, row_id (the row's key), ref_id and reason
     (``'null_ref'`` or ``'orphan'``). The dangling reference values are found
-    first, on one row per value, and the child rows are then matched to that
-    (small) set.
+    first, on one row per value. Unless there are very many, they are copied to
+    the executors, so that only the rows found are shuffled to drop their copies.
     """
     out = None
     for table, (ref, parent, parent_key) in REFERENCES.items():
-        key = RAW_KEYS[table]
-        rows = raw[table].select(F.col(key).alias("row_id"), F.col(ref).alias("ref_id")).distinct()
+        rows = raw[table].select(F.col(RAW_KEYS[table]).alias("row_id"), F.col(ref).alias("ref_id"))
         refs = rows.select("ref_id").where(F.col("ref_id").isNotNull()).distinct()
         dangling = refs.join(_parent_keys(raw, parent, parent_key),
                              F.col("ref_id") == F.col("_parent"), "left_anti")
-        orphans = rows.join(dangling, "ref_id", "left_semi").withColumn("reason",
-                                                                       F.lit("orphan"))
-        nulls = rows.where(F.col("ref_id").isNull()).withColumn("reason", F.lit("null_ref"))
-        part = (orphans.unionByName(nulls)
-                .select(F.lit(table).alias("table_name"), "row_id", "ref_id", "reason"))
+        if dangling.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES:
+            dangling = F.broadcast(dangling)
+        orphans = rows.join(dangling, "ref_id", "left_semi").select("row_id", "ref_id")
+        found = orphans.unionByName(rows.where(F.col("ref_id").isNull())).distinct()
+        reason = F.when(F.col("ref_id").isNull(), "null_ref").otherwise("orphan")
+        part = found.select(F.lit(table).alias("table_name"), "row_id", "ref_id",
+                            reason.alias("reason"))
         out = part if out is None else out.unionByName(part)
     return out

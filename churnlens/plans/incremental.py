@@ -30,6 +30,7 @@ merging a slice again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,19 @@ ID_DAYS = {
     "accounts": None,
 }
 
+# What a merge reads of each table besides its key (None: all columns).
+MERGED_COLUMNS = {
+    "accounts": None,
+    "subscriptions": ["account_id", "start_date", "mrr_amount", "upgrade_flag",
+                      "downgrade_flag"],
+    "feature_usage": ["subscription_id", "usage_date", "usage_count", "usage_duration_secs",
+                      "error_count", "is_beta_feature"],
+    "support_tickets": ["account_id", "submitted_at", "resolution_time_hours",
+                        "first_response_time_minutes", "satisfaction_score",
+                        "escalation_flag"],
+    "churn_events": ["account_id"],
+}
+
 ACCOUNT_SUMS = ["total_subscriptions", "mrr_sum", "mrr_n", "total_upgrades",
                 "total_downgrades", "total_tickets", "res_sum", "res_n", "frt_sum", "frt_n",
                 "sat_sum", "sat_n", "escalation_count", "churn_events"]
@@ -103,7 +117,7 @@ class MasterMerger:
         if day:
             # Months present, from the raw slice: a tiny aggregation, no copy removal.
             months = [r[0] for r in rows.select(month.alias("_day")).distinct().collect()]
-        rows = drop_copies(rows, table)
+        rows = drop_copies(rows, table, MERGED_COLUMNS[table])
         if day:
             rows = rows.withColumn("_day", month)
         seen = self._seen_ids(table, merge_ids)
@@ -125,6 +139,15 @@ class MasterMerger:
             return rows.join(seen, match, "left_anti")
         return rows.join(seen, on, "left_anti")
 
+    def _write_ids(self, table: str, new: DataFrame, run: Run) -> None:
+        """Remember the keys of the new rows under this merge."""
+        day = ["_day"] if ID_DAYS[table] else []
+        ids = new.select(RAW_KEYS[table], *day)
+        if day:
+            # About one file per month; adaptive execution splits large months.
+            ids = ids.hint("rebalance", "_day")
+        ids.write.mode("errorifexists").partitionBy(*day).parquet(self._ids_path(table, run.run_id))
+
     def _deltas(self, new: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
         """(per-account sums, per-subscription sums) of the new rows only."""
         subs, usage, tickets, churn = (new["subscriptions"], new["feature_usage"],
@@ -188,16 +211,8 @@ class MasterMerger:
         new = {t: df.persist() for t, df in new.items()}
         try:
             run = self.store.begin()
-            for table, df in new.items():
-                day = ["_day"] if ID_DAYS[table] else []
-                ids = df.select(RAW_KEYS[table], *day)
-                if day:
-                    # About one file per month; adaptive execution splits large months.
-                    ids = ids.hint("rebalance", "_day")
-                writer = ids.write.mode("errorifexists")
-                if day:
-                    writer = writer.partitionBy("_day")
-                writer.parquet(self._ids_path(table, run.run_id))
+            with ThreadPoolExecutor(len(new)) as pool:  # small jobs that need not wait for each other
+                list(pool.map(lambda table: self._write_ids(table, new[table], run), new))
             account_delta, subscription_delta = self._deltas(new)
 
             def read(part):

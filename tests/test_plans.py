@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from churnlens.operators import reports
+from churnlens.operators.quality import orphan_rows
 from churnlens.plans import jobs
 from churnlens.plans.build import master_from_tables
+from churnlens.sources.raw import read_tables
 from churnlens.sources.store import RunStore
 from support import data_dir
 
@@ -65,3 +67,10 @@ def test_top_risk_is_a_distributed_top_k(spark):
                                                                    F.rand(1))
     plan = physical(reports.top_risk(scored, 10))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_only_rows_with_dangling_references_are_shuffled(spark):
+    with no_broadcast(spark):
+        plan = physical(orphan_rows(read_tables(spark, data_dir("odd"))))
+    # The checked references are copied to the rows, not the rows dealt by reference.
+    assert plan.count("BroadcastHashJoin") == 4
