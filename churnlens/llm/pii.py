@@ -2,7 +2,7 @@
 
 Everything here is a DataFrame expression. The second part is information-theoretic: over the
 whole corpus it counts in how many different surroundings a term stands next to a protected
-value (an address, a number), and in how many documents the term occurs at all. A term that
+value (an address, a number), and in how many different texts the term occurs at all. A term that
 hardly occurs without the value discloses it wherever it stands.
 """
 
@@ -127,9 +127,13 @@ def disclosing_terms(
     pairs = broadcast_if_small(pairs)
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"), F.lit("").alias("action"))
-    everywhere = found.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    everywhere = everywhere.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = found.count()
+    # A text that repeats counts once: each of its rows counts as its share of them.
+    digest = F.md5(F.col("text").cast("binary"))
+    copies = found.where("text is not null").groupBy(digest.alias("copied")).agg(F.count("*").alias("rows")).checkpoint()
+    total = copies.count()
+    shares = found.select("text").join(broadcast_if_small(copies.where("rows > 1")), digest == F.col("copied"), "left")
+    everywhere = shares.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"), (1 / F.coalesce("rows", F.lit(1))).alias("share"))
+    everywhere = everywhere.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
     p_value, p_term, p_both = (F.col(c) / total for c in ("n_value", "n_term", "together"))
     information = F.log(p_both / (p_value * p_term)) / -F.log(p_value)
     scored = pairs.join(everywhere, "term").groupBy("term").agg(F.max(information).alias("disclosure"))

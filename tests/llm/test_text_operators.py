@@ -77,6 +77,15 @@ def test_a_name_that_always_stands_by_an_address_is_removed(spark):
     assert all("Zebedee" not in found[i] for i in (0, 5, 9)) and found[20] == dict(rows)[20]
 
 
+def test_a_name_is_removed_however_often_a_text_is_copied(spark):
+    pick = random.Random(4)
+    fill = lambda: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(12))
+    texts = [f"{fill()} Zebedee x@y.org {fill()}" for _ in range(6)]
+    texts += [texts[0]] * 300 + [fill() for _ in range(200)]
+    found = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("clean like '%Zebedee%'").count() == 0 and found.count() == len(texts)
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while nobody in the whole village is watching"
     texts = [f"before {item.upper()}! after", item.replace("lazy", "hazy"), item[:40], None, ""]
