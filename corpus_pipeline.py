@@ -18,8 +18,11 @@ def _with_packed_columns(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; `lang` says which, if it was null."""
-    found = language_id.identify_languages(_with_packed_columns(docs), language_id.train_language_model(docs))
+    """Documents with a letter in their text; a null `lang` is filled in if other documents have one to learn from."""
+    model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    found = language_id.identify_languages(_with_packed_columns(docs), model)
     kept = found.where(F.col("lang_pred") != "und")
     rest = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
     return kept.select("text", rest.alias("rest")).select("text", "rest.*").select(docs.columns)

@@ -96,3 +96,10 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, store_root):
     assert sorted(found) == [*range(12), 16] and "example" not in found[16]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), store_root).columns == docs.columns
+
+
+def test_documents_without_any_language_label_are_kept(spark, store_root):
+    texts = ["a plain text", "ein Text", "名前", "123 !", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, store_root)
+    assert {(r.doc_id, r.lang) for r in found.collect()} == {(0, None), (1, None), (2, None)} and found.columns == docs.columns
