@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and terms that give away whose data stands nearby.
 
 Everything here is a DataFrame expression. The second part is information-theoretic: over the
-whole corpus it counts in how many different surroundings a term stands next to a protected
-value (an address, a number), and in how many different texts the term occurs at all. A term that
-hardly occurs without the value discloses it wherever it stands.
+whole corpus it counts in how many different texts a term stands next to a protected value (an
+address, a number), and in how many it occurs at all. A term that hardly occurs without the
+value discloses it wherever it stands.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.near_copies import group_near_copies
 from churnlens.llm.tables import broadcast_if_small, with_computed
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,7 +26,8 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-TERM = r"[\p{L}\p{N}_]++"
+LETTER = r"[\p{L}\p{N}_]"
+TERM = rf"{LETTER}++"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: What a disclosing term is replaced with: its kind, if it has one, else nothing.
@@ -56,9 +58,9 @@ def _accepted(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
+def pattern_spans(text: Column, kind: str, pattern: Column) -> Column:
     """All matches from left to right as (kind, start, end, text), counted in code points from 0, end exclusive."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
@@ -73,7 +75,7 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
         both,
         lambda x: F.aggregate(F.sequence(F.lit(0), F.size(x["found"]) - 1), start, lambda s, i: step(s, i, x["found"], x["before"]), lambda s: s["spans"]),
     )
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.get(spans, F.lit(0))).otherwise(F.array().cast(_SPANS))
+    return F.when(F.regexp_like(text, pattern), F.get(spans, F.lit(0))).otherwise(F.array().cast(_SPANS))
 
 
 def _ordered(spans: Column) -> Column:
@@ -94,21 +96,21 @@ def find_pii(docs: DataFrame) -> DataFrame:
     count of digits, the card's check digit) is dropped without a second try inside it.
     """
     text = F.coalesce("text", F.lit(""))
-    found = [F.filter(pattern_spans(text, kind, PATTERNS[kind]), partial(_accepted, kind)) for kind in KINDS]
+    found = [F.filter(pattern_spans(text, kind, F.lit(PATTERNS[kind])), partial(_accepted, kind)) for kind in KINDS]
     return with_computed(docs, "base", _ordered(F.concat(*found)))
 
 
 def disclosing_terms(
-    found: DataFrame, near: int = 60, surroundings: int = 3, copied_at: float = 0.5, remove_at: float = 0.8, generalise_at: float = 0.5
+    found: DataFrame, near: int = 60, occasions: int = 3, remove_at: float = 0.8, generalise_at: float = 0.5
 ) -> DataFrame:
     """(term, disclosure, action) for each term that gives away a protected value of `found` (text, base).
 
-    Counted are the terms within `near` characters of a value, each different surrounding once.
-    disclosure is the pointwise mutual information between term and value as a share of the most
-    that is possible; the largest of any value counts. Terms that stand with a value in fewer than
-    `surroundings` surroundings disclose nothing, nor do those of a value whose surroundings
-    repeat each other (a share `copied_at` or more of what an average term stands in): these are
-    copies of one text. Action is `remove` from `remove_at` on, else `generalise`.
+    Counted are the different texts with a term within `near` characters of a value. disclosure
+    is the pointwise mutual information between term and value as a share of the most that is
+    possible; the largest of any value counts. Terms that stand with a value in fewer than
+    `occasions` texts disclose nothing, where texts that are nearly the same count as one; nor
+    does any term disclose a value that every text holds. Action is `remove` from `remove_at`
+    on, else `generalise`.
     """
     begin = lambda s: F.greatest(s["start"] - near, F.lit(0))
     around = F.transform(
@@ -118,24 +120,28 @@ def disclosing_terms(
             F.concat_ws(" ", F.substring("text", begin(s) + 1, s["start"] - begin(s)), F.substring("text", s["end"] + 1, F.lit(near))).alias("near"),
         ),
     )
-    seen = found.where(F.size("base") > 0).select(F.explode(around).alias("s")).select("s.value", "s.near").distinct().checkpoint()
-    values = seen.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= surroundings)
-    terms = seen.join(values, "value").select("value", "n_value", F.explode(F.array_distinct(_terms(F.col("near")))).alias("term"))
-    pairs = terms.groupBy("value", "n_value", "term").agg(F.count("*").alias("together")).checkpoint()
-    repeats = pairs.groupBy("value").agg((F.sum(F.col("together") ** 2) / F.sum("together") / F.first("n_value")).alias("repeats"))
-    pairs = pairs.where(F.col("together") >= surroundings).join(repeats.where(F.col("repeats") < copied_at), "value")
-    pairs = broadcast_if_small(pairs)
+    digest = F.md5(F.col("text").cast("binary"))
+    seen = found.where(F.size("base") > 0).select(digest.alias("name"), F.explode(around).alias("s")).select("name", "s.value", "s.near").distinct().checkpoint()
+    values = seen.select("value", "name").distinct().groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= occasions)
+    seen = seen.join(broadcast_if_small(values), "value").checkpoint()
+    if seen.isEmpty():
+        return seen.select(F.col("near").alias("term"), F.lit(0.0).alias("disclosure"), F.lit("").alias("action"))
+    names = broadcast_if_small(seen.select("name").distinct())
+    held = found.where(F.size("base") > 0).select(digest.alias("name"), "text").join(names, "name").dropDuplicates(["name"])
+    terms = seen.join(group_near_copies(held), "name").select("name", "copies_of", "value", "n_value", F.explode(_terms(F.col("near"))).alias("term")).distinct()
+    pairs = terms.groupBy("value", "n_value", "term", "copies_of").agg(F.count("*").alias("texts"))
+    pairs = pairs.groupBy("value", "n_value", "term").agg(F.sum("texts").alias("together"), F.count("*").alias("occasions"))
+    pairs = broadcast_if_small(pairs.where(F.col("occasions") >= occasions))
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"), F.lit("").alias("action"))
     # A text that repeats counts once: each of its rows counts as its share of them.
-    digest = F.md5(F.col("text").cast("binary"))
     copies = found.where("text is not null").groupBy(digest.alias("copied")).agg(F.count("*").alias("rows")).checkpoint()
     total = copies.count()
     shares = found.select("text").join(broadcast_if_small(copies.where("rows > 1")), digest == F.col("copied"), "left")
     everywhere = shares.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"), (1 / F.coalesce("rows", F.lit(1))).alias("share"))
     everywhere = everywhere.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
     p_value, p_term, p_both = (F.col(c) / total for c in ("n_value", "n_term", "together"))
-    information = F.log(p_both / (p_value * p_term)) / -F.log(p_value)
+    information = F.when(F.col("n_value") < total, F.log(p_both / (p_value * p_term)) / -F.log(p_value))
     scored = pairs.join(everywhere, "term").groupBy("term").agg(F.max(information).alias("disclosure"))
     action = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
     return scored.where(F.col("disclosure") >= generalise_at).withColumn("action", action)
@@ -178,8 +184,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
         listed = found.select(digest.alias("_text"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(terms, "term")
         listed = listed.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("_terms"))
         found = found.withColumn("_text", digest).join(broadcast_if_small(listed), "_text", "left")
-        words = pattern_spans(F.col("text"), "remove", TERM)
-        words = F.filter(words, lambda s: F.map_contains_key("_terms", s["text"]))
+        # Only the terms listed for a text are searched in it; they hold no signs that a pattern would read.
+        anyone = F.concat(F.lit(rf"(?<!{LETTER})(?:"), F.array_join(F.map_keys("_terms"), "|"), F.lit(rf")(?!{LETTER})"))
+        words = pattern_spans(F.col("text"), "remove", anyone)
         words = F.transform(words, lambda s: s.withField("kind", F.element_at("_terms", s["text"])))
         words = F.when(F.col("_terms").isNotNull(), words).otherwise(F.array().cast(_SPANS))
         found = with_computed(found, "spans", _ordered(F.concat("base", words))).drop("_text", "_terms")

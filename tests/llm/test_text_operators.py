@@ -86,6 +86,17 @@ def test_a_name_is_removed_however_often_a_text_is_copied(spark):
     assert found.where("clean like '%Zebedee%'").count() == 0 and found.count() == len(texts)
 
 
+@pytest.mark.parametrize("signature", ["Zebedee x@y.org", "With kind regards from the office on the second floor of the old mill, Zebedee x@y.org"])
+def test_a_name_in_a_fixed_signature_is_removed_but_not_the_words_of_near_copies(spark, signature):
+    pick = random.Random(5)
+    fill = lambda n=40: " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(n))
+    copied = f"{fill()} Marigold c@d.org {fill()}"
+    edited = [" ".join(w if w == "Marigold" or "@" in w or pick.random() > 0.05 else fill(1) for w in copied.split()) for _ in range(5)]
+    texts = [f"{fill()} {signature}" for _ in range(30)] + edited + [fill() for _ in range(100)]
+    found = {r.doc_id: r.clean for r in pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert not any("Zebedee" in found[i] for i in range(30)) and all("Marigold" in found[i] for i in range(30, 35))
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while nobody in the whole village is watching"
     texts = [f"before {item.upper()}! after", item.replace("lazy", "hazy"), item[:40], None, ""]
