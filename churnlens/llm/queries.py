@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii, token_counts, toxicity, url_filter, vector_search, warc
+from churnlens.llm import bpe, decontamination, fill_in_middle, jaccard_join, language_id, pii, simhash, token_counts, toxicity, url_filter, vector_search, warc
 from churnlens.llm.tables import fold
 
 #: Hosts and paths whose pages are always left out or kept.
@@ -86,3 +86,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", "predicted")
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose fingerprints differ in four bits or fewer, as connected groups."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
+
+
+def documents_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their middle moved to the end, as digests."""
+    return fill_in_middle.output_digests(fill_in_middle.fill_in_middle(_table(spark, folder, "documents")))
