@@ -1,9 +1,9 @@
 """Plain-SQL statements of the reports in ``history``, over the raw tables as delivered."""
 
-_DATE = """CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({0} AS DATE) END"""
+READ_DATE = """CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({0} AS DATE) END"""
 
-_ROWS = f"""
-WITH a AS (SELECT DISTINCT * REPLACE ({_DATE.format("signup_date")} AS signup_date,
+ROWS = f"""
+WITH a AS (SELECT DISTINCT * REPLACE ({READ_DATE.format("signup_date")} AS signup_date,
                                       coalesce(industry, '0') AS industry, coalesce(plan_tier, '0') AS plan_tier,
                                       coalesce(referral_source, '0') AS referral_source) FROM accounts),
 s AS (SELECT DISTINCT * REPLACE (CASE WHEN isnan(mrr_amount) THEN NULL ELSE mrr_amount END AS mrr_amount)
@@ -11,19 +11,19 @@ s AS (SELECT DISTINCT * REPLACE (CASE WHEN isnan(mrr_amount) THEN NULL ELSE mrr_
 u AS (SELECT DISTINCT * FROM feature_usage),
 t AS (SELECT DISTINCT * FROM support_tickets),
 c AS (SELECT account_id, CASE WHEN count(*) = count(d) THEN min(d) END AS churn_date
-      FROM (SELECT account_id, {_DATE.format("churn_date")} AS d FROM churn_events) GROUP BY 1),
+      FROM (SELECT account_id, {READ_DATE.format("churn_date")} AS d FROM churn_events) GROUP BY 1),
 known AS (SELECT a.*, c.churn_date, c.account_id IS NOT NULL AS has_left FROM a LEFT JOIN c USING (account_id)
           WHERE c.account_id IS NULL OR c.churn_date IS NOT NULL)
 """
 
-UPGRADE_FUNNEL_SQL = _ROWS + """
+UPGRADE_FUNNEL_SQL = ROWS + """
 SELECT industry, a.plan_tier, count(DISTINCT a.account_id) AS accounts, count(DISTINCT s.account_id) AS subscribed,
        count(DISTINCT s.account_id) FILTER (NOT s.is_trial) AS paying,
        count(DISTINCT s.account_id) FILTER (NOT s.is_trial AND s.upgrade_flag) AS upgraded
 FROM a LEFT JOIN s USING (account_id) GROUP BY 1, 2
 """
 
-USAGE_TREND_SQL = _ROWS + """
+USAGE_TREND_SQL = ROWS + """
 SELECT CAST(date_trunc('month', usage_date) AS DATE) AS month,
        CASE WHEN has_left THEN 'Churned' ELSE 'Active' END AS status,
        CAST(datediff('month', usage_date, churn_date) AS INT) AS months_to_churn,
@@ -33,7 +33,7 @@ FROM u JOIN s USING (subscription_id) JOIN known k ON k.account_id = s.account_i
 WHERE NOT has_left OR usage_date <= churn_date GROUP BY 1, 2, 3
 """
 
-REVENUE_COHORTS_SQL = _ROWS + """,
+REVENUE_COHORTS_SQL = ROWS + """,
 m AS (SELECT CAST(unnest(generate_series(DATE '2000-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
 SELECT referral_source, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, month,
        count(DISTINCT a.account_id) AS accounts,
@@ -44,7 +44,7 @@ LEFT JOIN s ON s.account_id = a.account_id AND start_date <= last_day(month) AND
 GROUP BY 1, 2, 3
 """
 
-ACCOUNT_SNAPSHOTS_SQL = _ROWS + """,
+ACCOUNT_SNAPSHOTS_SQL = ROWS + """,
 q AS (SELECT last_day(CAST(unnest(generate_series(DATE '2022-03-01', DATE '2026-12-01', INTERVAL 3 MONTH)) AS DATE)) AS d),
 p AS (SELECT d, k.* FROM known k JOIN q ON signup_date <= d AND (churn_date IS NULL OR churn_date > d)),
 running AS (SELECT d, account_id, count(*) AS n, sum(mrr_amount) AS mrr FROM s

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import master as master_ops
-from churnlens.operators import history, quality, reports, rollups
+from churnlens.operators import activity, history, quality, reports, retention, rollups, subscription_state
 from churnlens.plans.build import report_master
 from churnlens.session import dataset_root
 from churnlens.sources import raw
-from churnlens.sources.store import write_committed
+from churnlens.sources.store import RunStore, write_committed
 from churnlens.schemas import TABLES
 
 
@@ -115,7 +115,8 @@ def churn_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-#: The exports cover events up to this day.
+#: The exports cover events from the first to the last of these days.
+EXPORTS_START = dt.date(2022, 1, 1)
 EXPORTS_END = dt.date(2026, 12, 31)
 QUARTER_ENDS = tuple(dt.date(year, month, day) for year in range(2022, 2027)
                      for month, day in ((3, 31), (6, 30), (9, 30), (12, 31)))
@@ -165,6 +166,57 @@ def support_workload_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.support_workload(_columns(spark, raw_dir, "support_tickets", "priority", "submitted_at"))
 
 
+def ticket_account_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each customer had when it opened a ticket."""
+    return subscription_state.ticket_account_state(
+        _columns(spark, raw_dir, "support_tickets", "account_id", "submitted_at", "priority"),
+        _columns(spark, raw_dir, "subscriptions", "account_id", "start_date", "end_date", "plan_tier", "seats", "mrr_amount"))
+
+
+def mrr_movements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New, returned, expanded, contracted and lost revenue of every month."""
+    subscriptions = _columns(spark, raw_dir, "subscriptions", "account_id", "start_date", "end_date", "mrr_amount")
+    return subscription_state.mrr_movements(subscriptions, EXPORTS_START, EXPORTS_END)
+
+
+def time_to_churn_curves(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long customers stay, by first plan and referral channel."""
+    return retention.time_to_churn_curves(
+        _columns(spark, raw_dir, "accounts", "signup_date", "plan_tier", "referral_source"),
+        _columns(spark, raw_dir, "churn_events", "account_id", "churn_date"), EXPORTS_END)
+
+
+def usage_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Long pauses in usage, and how soon the customer left afterwards. Copies of an event are the same use."""
+    return retention.usage_breaks(
+        _columns(spark, raw_dir, "subscriptions", "account_id", "end_date"), _raw(spark, raw_dir, "feature_usage"),
+        _raw(spark, raw_dir, "churn_events"), EXPORTS_END)
+
+
+def usage_shift_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The month in which each account's usage changed most."""
+    return retention.usage_shift_month(
+        _columns(spark, raw_dir, "subscriptions", "account_id"),
+        _columns(spark, raw_dir, "feature_usage", "subscription_id", "usage_date", "usage_count"))
+
+
+def active_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active accounts per segment over 1, 3 and 12 months, from monthly sketches that are stored for other questions.
+
+    :func:`stored_activity` reads the sketches back.
+    """
+    summaries = activity.monthly_activity(
+        _columns(spark, raw_dir, "accounts", "industry", "plan_tier"), _columns(spark, raw_dir, "subscriptions", "account_id"),
+        _raw(spark, raw_dir, "feature_usage"))
+    _, stored = write_committed(spark, f"{dataset_root(spark, raw_dir)}/activity", {"monthly_activity": summaries})
+    return activity.active_accounts(stored["monthly_activity"], EXPORTS_START, EXPORTS_END)
+
+
+def stored_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The monthly sketches of active accounts stored last."""
+    return RunStore(spark, f"{dataset_root(spark, raw_dir)}/activity").read_table("monthly_activity")
+
+
 # ---------------------------------------------------------------- master views
 
 def account_ratios(spark: SparkSession, raw_dir: str) -> DataFrame:

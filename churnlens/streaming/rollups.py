@@ -57,13 +57,8 @@ SUBSCRIPTIONS = StreamRollup("subscriptions", "account_id",
 CHURN = StreamRollup("churn_events", "account_id", ("account_id",), rollups.churn_label)
 
 
-def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir: str,
-                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The streaming rollup of ``spec`` over the Parquet files at ``source``.
-
-    Returns the streaming DataFrame of rollup updates (update output mode);
-    :func:`run_rollup_stream` runs it into ``out_dir``.
-    """
+def open_stream(spark: SparkSession, source: str, table: str, columns: tuple[str, ...], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The key and ``columns`` of raw ``table`` as a stream over the Parquet files at ``source``, copies included."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Files count whatever their timestamp: by default, those a week older than the newest don't.
@@ -73,11 +68,19 @@ def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir:
         # A table kept as one file: watch its folder, for that file name only.
         reader = reader.option("pathGlobFilter", hpath.getName())
         source = hpath.getParent().toString()
-    stream = reader.parquet(source)
-    key = RAW_KEYS[spec.table]
-    typed = bind_schema(stream, spec.table).select(key, *spec.columns)
+    return bind_schema(reader.parquet(source), table).select(RAW_KEYS[table], *columns)
+
+
+def rollup_stream(spark: SparkSession, source: str, spec: StreamRollup, out_dir: str,
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The streaming rollup of ``spec`` over the Parquet files at ``source``.
+
+    Returns the streaming DataFrame of rollup updates (update output mode);
+    :func:`run_rollup_stream` runs it into ``out_dir``.
+    """
+    typed = open_stream(spark, source, spec.table, spec.columns, batch_bytes)
     # No watermark: a row counts however late it arrives, and its copies never count twice.
-    return spec.rollup(typed.dropDuplicates([key]))
+    return spec.rollup(typed.dropDuplicates([RAW_KEYS[spec.table]]))
 
 
 def _writer(out_dir: str):
