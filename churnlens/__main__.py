@@ -5,6 +5,7 @@
     python -m churnlens quality   /data/exports/2026-12
     python -m churnlens dashboard /data/exports/2026-12 --industry DevTools --plan-tier Pro
     python -m churnlens build     /data/exports/2026-12 --csv export_
+    python -m churnlens export    /data/exports/2026-12      # the master as CSV; export-scored adds the risk score
 
 Submit it with ``spark-submit -m churnlens ...`` or run it with a local master
 (``--master local[8]``). Results are stored below ``spark.checkpoint.dir``.
@@ -20,12 +21,12 @@ from churnlens.sources.raw import stage_exports
 from churnlens.sources.store import new_run_id
 
 JOBS = ("build", "refresh", "quality", "orphans", "train", "score", "dashboard",
-        "what-if", "feature-adoption")
+        "what-if", "feature-adoption", "export", "export-scored")
 
 
 def run(job: str, spark, raw_dir: str, industries=None, plan_tiers=None):
     """The DataFrame of one job."""
-    from churnlens.plans import dashboard, jobs, refresh, training
+    from churnlens.plans import dashboard, exports, jobs, refresh, training
     from churnlens.plans.build import build_account_master
 
     if job == "build":
@@ -46,6 +47,8 @@ def run(job: str, spark, raw_dir: str, industries=None, plan_tiers=None):
         return dashboard.model_retention_what_if(spark, raw_dir)
     if job == "feature-adoption":
         return jobs.feature_adoption(spark, raw_dir)
+    if job in ("export", "export-scored"):
+        return exports.export_master_csv(spark, raw_dir, scored=job == "export-scored")
     raise ValueError(f"unknown job {job!r}; expected one of {JOBS}")
 
 

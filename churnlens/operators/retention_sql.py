@@ -1,4 +1,4 @@
-"""Plain-SQL statements of the results of ``subscription_state``, ``retention`` and ``activity``, over the raw tables as delivered."""
+"""Plain-SQL statements of the results of ``subscription_state``, ``retention``, ``activity`` and ``sequences``, over the raw tables as delivered."""
 
 from churnlens.operators.history_sql import READ_DATE, ROWS
 
@@ -81,3 +81,14 @@ seen AS (SELECT account_id, max(usage_date) AS last_use_date FROM u JOIN s USING
 SELECT account_id, last_use_date, CAST(t - last_use_date AS INT) AS silent_days
 FROM seen, now WHERE t - last_use_date > 30 AND account_id IN (SELECT account_id FROM s WHERE start_date <= t AND (end_date IS NULL OR end_date > t))
 """
+
+FEATURE_SEQUENCES_SQL = ROWS + """,
+used AS (SELECT DISTINCT account_id, has_left, feature_name AS f, usage_date AS d FROM u JOIN s USING (subscription_id) JOIN known k USING (account_id)
+         WHERE usage_date BETWEEN coalesce(churn_date, DATE '2026-12-31') - 89 AND coalesce(churn_date, DATE '2026-12-31')),
+n AS (SELECT count(DISTINCT account_id) FILTER (has_left) AS leavers, count(DISTINCT account_id) FILTER (NOT has_left) AS stayers FROM used),
+had AS (SELECT account_id, a.has_left, [a.f, b.f] AS sequence FROM used a JOIN used b USING (account_id) WHERE a.d < b.d
+        UNION SELECT account_id, a.has_left, [a.f, b.f, c.f] FROM used a JOIN used b USING (account_id) JOIN used c USING (account_id) WHERE a.d < b.d AND b.d < c.d)
+SELECT sequence, count(*) FILTER (has_left) AS leavers, count(*) FILTER (has_left) / any_value(n.leavers) AS leaver_share,
+       count(*) FILTER (NOT has_left) / nullif(any_value(n.stayers), 0) AS stayer_share
+FROM had, n GROUP BY 1 HAVING count(*) FILTER (has_left) / any_value(n.leavers) >= 0.05
+"""

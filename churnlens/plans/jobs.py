@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.ml.themes import comment_themes
 from churnlens.operators import master as master_ops
-from churnlens.operators import activity, history, quality, reports, retention, rollups, subscription_state
+from churnlens.operators import activity, history, quality, reports, retention, rollups, sequences, subscription_state
 from churnlens.plans.build import report_master
 from churnlens.session import dataset_root
 from churnlens.sources import raw
@@ -200,6 +201,18 @@ def usage_shift_month(spark: SparkSession, raw_dir: str) -> DataFrame:
         _columns(spark, raw_dir, "feature_usage", "subscription_id", "usage_date", "usage_count"))
 
 
+def feature_sequences_before_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The order in which customers used features before they left, compared with those who stay."""
+    return sequences.sequences_before_churn(sequences.recent_features(
+        _columns(spark, raw_dir, "accounts"), _columns(spark, raw_dir, "subscriptions", "account_id"),
+        _raw(spark, raw_dir, "feature_usage"), _raw(spark, raw_dir, "churn_events"), EXPORTS_END))
+
+
+def churn_feedback_themes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What leaving customers complain about, in eight themes learned from their comments."""
+    return comment_themes(_columns(spark, raw_dir, "churn_events", "feedback_text"))
+
+
 def active_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Active accounts per segment over 1, 3 and 12 months, from monthly sketches that are stored for other questions.
 

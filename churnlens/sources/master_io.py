@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import iso_date, nan_to_null
 from churnlens.schemas import MASTER_COLUMNS
 
+#: Header row, inner quotes doubled, no blanks trimmed.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 SCORED_COLUMNS = MASTER_COLUMNS + [("churn_risk_score", "double")]
 
 
@@ -28,7 +31,8 @@ def _typed(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
         if target == "date":
             out.append(iso_date(c).alias(name))
         elif target in ("bigint", "int"):
-            out.append(c.try_cast("double").try_cast(target).alias(name))
+            # Whole numbers may be written as "4.0", but large ones lose digits on the way through double.
+            out.append(F.coalesce(c.try_cast(target), c.try_cast("double").try_cast(target)).alias(name))
         elif target == "double":
             out.append(nan_to_null(c.try_cast("double")).alias(name))
         else:
@@ -42,8 +46,9 @@ def read_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", True).csv(path))
+        # An unquoted empty field is null and a quoted one empty text, so null needs a mark that no text has.
+        text = (spark.read.options(**CSV).option("multiLine", True)
+                .option("nullValue", "\x00null").option("emptyValue", "").csv(path))
         return _typed(text, SCORED_COLUMNS)
     raise ValueError(f"unsupported format {fmt!r}")
 
@@ -55,6 +60,6 @@ def write_master(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV).option("nullValue", "").option("emptyValue", '""').csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")

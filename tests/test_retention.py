@@ -1,11 +1,13 @@
 """Subscription state, retention curves, pauses, shifts and active accounts: plain SQL and cases worked by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import activity, retention, retention_sql, subscription_state
+from churnlens.ml.themes import comment_themes
+from churnlens.operators import activity, retention, retention_sql, sequences, subscription_state
 from churnlens.plans import jobs
 from churnlens.streaming import silence
 from support import assert_same_rows, data_dir, duck_frame, frame, raw_tables
@@ -17,6 +19,7 @@ CASES = [
     (jobs.time_to_churn_curves, retention_sql.TIME_TO_CHURN_SQL, 3),
     (jobs.usage_breaks, retention_sql.USAGE_BREAKS_SQL, 2),
     (jobs.usage_shift_month, retention_sql.USAGE_SHIFT_SQL, 1),
+    (jobs.feature_sequences_before_churn, retention_sql.FEATURE_SEQUENCES_SQL, 1),
     (silence.silent_account_alerts_stream, retention_sql.SILENT_ACCOUNTS_SQL, 1),
 ]
 
@@ -25,6 +28,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_result_equals_plain_sql(spark, job, sql, keys, folder):
     found = job(spark, data_dir(folder))
+    if "sequence" in found.columns:
+        found = found.withColumn("sequence", F.array_join("sequence", " > "))
+        sql = f"SELECT * REPLACE (array_to_string(sequence, ' > ') AS sequence) FROM ({sql})"
     assert_same_rows(found, duck_frame(data_dir(folder), sql), found.columns[:keys], rel=1e-9, abs_tol=1e-6)
 
 
@@ -129,3 +135,43 @@ def test_alerts_are_raised_and_withdrawn_while_usage_arrives(spark, store_root):
     assert arrive(("unknown", (5, 1))) == {("a", "raised"), ("b", "raised")} and standing() == {"a": 71, "b": 52}
     silence.run_silence_stream(spark, source, subs, out)  # nothing new arrived
     assert standing() == {"a": 71, "b": 52} and len(silence._batches(spark, f"{out}/alerts")) == 4
+
+
+def test_sequences_need_later_days(spark):
+    used = [("s1", 1, "x"), ("s1", 2, "y"), ("s1", 2, "x"), ("s1", 3, "z"), ("s2", 5, "x"), ("s2", 5, "y"), ("s2", 6, "y"), ("s1", 9, "late")]
+    raw = raw_tables(
+        spark, accounts=[{"account_id": a} for a in "ab"], subscriptions=[{"subscription_id": f"s{i}", "account_id": a} for i, a in enumerate("ab", 1)],
+        feature_usage=[{"usage_id": str(i), "subscription_id": s, "usage_date": DAY(2024, 1, d), "feature_name": f} for i, (s, d, f) in enumerate(used)],
+        churn_events=[{"churn_event_id": "1", "account_id": "a", "churn_date": "2024-01-08"}])
+    tables = [raw[t] for t in ("accounts", "subscriptions", "feature_usage", "churn_events")]
+    found = sequences.sequences_before_churn(sequences.recent_features(*tables, until=DAY(2024, 1, 31))).collect()
+    assert {"".join(r.sequence): (r.leavers, r.leaver_share, r.stayer_share) for r in found} == {
+        "xy": (1, 1, 1), "xx": (1, 1, 0), "xz": (1, 1, 0), "yz": (1, 1, 0), "xyz": (1, 1, 0), "xxz": (1, 1, 0)}
+    assert sequences.sequences_before_churn(sequences.recent_features(*tables, until=DAY(2020, 1, 1))).first().stayer_share is None
+
+
+def test_comments_fall_into_themes_that_hold_together(spark):
+    found = jobs.churn_feedback_themes(spark, data_dir("sf0.1"))
+    events = spark.read.parquet(data_dir("sf0.1") + "/churn_events.parquet").select("churn_event_id", "feedback_text").distinct()
+    rows = found.join(events, "churn_event_id").toPandas()
+    assert len(rows) == events.where(F.col("feedback_text").rlike(r"\p{L}")).count() and set(rows["theme"]) <= set(range(1, 9))
+    rows["words"] = [frozenset(re.findall(r"[^\W_]+", t.lower())) for t in rows["feedback_text"]]
+    assert (rows.groupby("words")["theme"].nunique() == 1).all() and (rows.groupby("theme")["theme_words"].nunique() == 1).all()
+    assert rows["theme"].value_counts(normalize=True).max() <= 0.5
+    for (_, names), own in rows.groupby(["theme", "theme_words"]):
+        assert set(names.split(" ")) <= frozenset.union(*own["words"]) and len(names.split(" ")) <= 3
+    points = list(rows.groupby(["words", "theme"]).size().items())
+    overlap = {True: [0, 0], False: [0, 0]}  # within a theme, between themes: sum, pairs
+    for i, ((a, x), n) in enumerate(points):
+        for (b, y), m in points[i:]:
+            pairs = n * (n - 1) / 2 if a == b else n * m
+            overlap[x == y][0] += pairs * len(a & b) / len(a | b)
+            overlap[x == y][1] += pairs
+    assert overlap[True][0] / overlap[True][1] >= 5 * overlap[False][0] / overlap[False][1]
+
+
+def test_no_comments_give_no_themes(spark):
+    table = frame(spark, "churn_events", [{"churn_event_id": "1", "feedback_text": " 123 "}, {"churn_event_id": "2"}])
+    assert comment_themes(table).isEmpty()
+    one = frame(spark, "churn_events", [{"churn_event_id": "1", "feedback_text": "Too SLOW"}, {"churn_event_id": "2", "feedback_text": "slow  too"}])
+    assert {(r.theme, r.theme_words) for r in comment_themes(one).collect()} == {(1, "slow too")}
