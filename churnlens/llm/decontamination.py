@@ -54,28 +54,30 @@ class ItemSearch:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for key, text in items:
             words = plain_words(text or "")
-            if len(words) < shortest:
+            if not words:
                 continue
-            budget = math.floor(edits * len(words))
+            budget = math.floor(edits * len(words)) if len(words) >= shortest else 0
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(words[start:end], []).append((len(self._items), end))
-            self._items.append((key, words, budget))
+            self._items.append((key, words, budget, len(words) < shortest))
         for piece, places in pieces.items():
             self._pieces.add_word(piece, places)
         self._pieces.make_automaton()
 
     def find(self, text: str) -> list[tuple[object, int]]:
-        """(key, distance) of each item in the text."""
+        """(key, distance, length) of each item in the text."""
         if not self._items:
             return []
         words, found, tried = plain_words(text), {}, set()
         for at, places in self._pieces.iter(words):
             for i, end in places:
-                key, item, budget = self._items[i]
+                _, item, budget, short = self._items[i]
                 start = at + 1 - end
                 if found.get(i) == 0 or (i, start) in tried:
                     continue
+                if short and (words[start - 1 : start].strip() or words[at + 1 : at + 2].strip()):
+                    continue  # part of a longer word
                 tried.add((i, start))
                 if words.startswith(item, max(start, 0)) and start >= 0:
                     found[i] = 0
@@ -83,16 +85,17 @@ class ItemSearch:
                 around = words[max(0, start - budget) : start + len(item) + budget]
                 if (distance := least_distance(item, around)) <= budget:
                     found[i] = min(distance, found.get(i, distance))
-        return [(self._items[i][0], distance) for i, distance in found.items()]
+        return [(self._items[i][0], distance, len(self._items[i][1])) for i, distance in found.items()]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, shortest: int = 20) -> DataFrame:
-    """(doc_id, item_id, distance) for each item of `benchmark` (item_id, text) that a text of `docs` (doc_id, text) holds.
+    """(doc_id, item_id, distance, length) for each item of `benchmark` (item_id, text) that a text of `docs` (doc_id, text) holds.
 
     Texts are compared as lower-case words, whatever stands between them. An item is found where
-    at most the share `edits` of its characters has to change; distance counts them. Items with
-    fewer than `shortest` characters, and null ones, say nothing about where a text comes from
-    and are never found; nor is anything in null texts. Items are searched block by block.
+    at most the share `edits` of its characters has to change; distance counts them. Items of
+    fewer than `shortest` characters must stand there exactly, as whole words; as these can be common
+    words, the item's length is returned for callers to decide by. Items without words are never found,
+    nor is anything in null texts. Items are searched block by block.
     """
     benchmark = benchmark.where("text is not null").select("item_id", "text")
     docs = docs.where("text is not null").select("doc_id", "text")
@@ -107,8 +110,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0
             index = ItemSearch(items, edits, shortest)
             for batch in batches:
                 rows = [(doc, *hit) for doc, text in zip(batch["doc_id"], batch["text"]) for hit in index.find(text)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"])
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "length"])
 
-        part = docs.mapInPandas(search, f"doc_id {types[0]}, item_id {types[1]}, distance int")
+        part = docs.mapInPandas(search, f"doc_id {types[0]}, item_id {types[1]}, distance int, length int")
         found = part if found is None else found.unionByName(part)
     return found

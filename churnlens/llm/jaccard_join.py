@@ -138,11 +138,22 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of each group of similar ones: that with the smallest doc_id.
 
-    All columns are kept, as are rows with a null doc_id; of rows that repeat a kept doc_id, one stays.
+    Documents are told apart by their texts, so different texts that share a doc_id all stay, and documents
+    without a doc_id are dropped like others where one with a doc_id or an equal one stays. Texts without
+    words are similar to none. All columns are kept.
     """
-    found = jaccard_components(docs, words, percent)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
-    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    digest = F.md5(F.col("text").cast("binary"))
+    found = jaccard_components(docs.select(digest.alias("doc_id"), "text"), words, percent)
+    linked = found.where("doc_id <> component_id").select(F.col("doc_id").alias("digest"), F.col("component_id").alias("group")).distinct()
+    # Ids come before nulls. A text's copies collapse to one row before the groups do.
+    order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"))
+    texts = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).groupBy(digest.alias("digest")).agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+    grouped = texts.join(broadcast_if_small(linked), "digest", "left").withColumn("group", F.coalesce("group", "digest")).checkpoint()
+    several = grouped.groupBy("group").agg(F.min(F.struct("first", "digest")).alias("kept"), F.sum("copies").alias("rows")).where("rows > 1")
+    choice = grouped.join(several, "group").select("digest", (F.col("digest") == F.col("kept.digest")).alias("kept"), F.col("first.id").alias("kept id"))
+    # Only texts that are similar to others or repeated are listed.
+    choice = broadcast_if_small(choice).withColumnRenamed("digest", "listed text").withColumnRenamed("kept", "is kept")
+    judged = docs.join(choice, digest == F.col("listed text"), "left")
+    alone = judged.where(F.col("listed text").isNull()).select(docs.columns)
+    first = judged.where(F.col("is kept") & F.col("doc_id").eqNullSafe(F.col("kept id"))).dropDuplicates(["listed text"])
+    return alone.unionByName(first.select(docs.columns))

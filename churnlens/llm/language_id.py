@@ -7,7 +7,6 @@ scores probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ TRAINING_DOCUMENTS = 2000
 #: N-grams are hashed into so many buckets.
 BUCKETS = 1 << 15
 
-_HAS_LETTER = re.compile(r"[^\W\d_]")
 _SCALE = 100.0  # so that a weight of 1 matters for an n-gram that is 1 % of a text
 
 
@@ -37,7 +35,8 @@ def ngram_buckets(text: str) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _HAS_LETTER.search(text) is not None
+    """Whether a character is a letter; signs for numbers, as in x² or Ⅷ, are none."""
+    return bool(text) and any(map(str.isalpha, text))
 
 
 @dataclass

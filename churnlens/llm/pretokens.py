@@ -15,9 +15,20 @@ from tokenizers import Tokenizer
 #: So many encoded pieces are kept in a Python process, those seen first. They include the common ones.
 KEPT_PIECES = 300_000
 
-#: Latin letters and common punctuation, on whose classes all Unicode tables agree. Texts with
-#: other characters, or with what may be a special token, are left to the library as a whole.
-_PLAIN = re.compile(r"[\x00-\x1b\x20-\u024f\u2010-\u2027\u20ac]*")
+
+
+def _ranges(codes: list[int]) -> str:
+    """Sorted code points as ranges for a regular expression."""
+    starts = [c for c in codes if c - 1 not in codes]
+    ends = [c for c in codes if c + 1 not in codes]
+    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in zip(starts, ends))
+
+
+#: Latin letters and common punctuation, on whose classes all Unicode tables agree. Capitals whose small
+#: letters lie elsewhere are left out. Texts with other characters, or with what may be a special
+#: token, are left to the library as a whole.
+_LATIN = [c for c in range(0x250) if not 0x1C <= c < 0x20 and max(chr(c).lower()) < "\u0250"]
+_PLAIN = re.compile(rf"[{_ranges(_LATIN)}\u2010-\u2027\u20ac]*")
 
 
 def is_plain(text: str) -> bool:
@@ -26,10 +37,7 @@ def is_plain(text: str) -> bool:
 
 def character_class(category: str) -> str:
     """The plain characters of a Unicode category, as ranges for a regular expression."""
-    letters = [c for c in range(0x250) if unicodedata.category(chr(c))[0] == category]
-    starts = [c for c in letters if c - 1 not in letters]
-    ends = [c for c in letters if c + 1 not in letters]
-    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in zip(starts, ends))
+    return _ranges([c for c in range(0x250) if unicodedata.category(chr(c))[0] == category])
 
 
 def load_tokenizer(path: str) -> Tokenizer:

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A table is copied to all executors only if it was counted to have no more rows than this.
 BROADCAST_ROWS = 1_000_000
 
+#: So many texts at most go to a Python process at once.
+BATCH_TEXTS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, the session passes at most BATCH_TEXTS rows at once to Python processes.
+
+    Spark's own bound suits narrow rows. A batch of whole texts is held several times over, on both
+    sides, while the next one is on its way.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_TEXTS:
+        spark.conf.set(setting, BATCH_TEXTS)
+
 
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """`table`, computed once, with a broadcast hint if it has at most `rows` narrow rows."""

@@ -62,6 +62,10 @@ class CentroidIndex:
         found = sorted((-d, i) for d, i in best)
         return np.array([i for _, i in found]), np.array([d for d, _ in found])
 
+    def ordered(self, vector: np.ndarray) -> np.ndarray:
+        """All centroids, closest first."""
+        return np.argsort(((self.centroids - vector) ** 2).sum(axis=1), kind="stable")
+
 
 def squared_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.maximum((one**2).sum(1)[:, None] - 2 * one @ other.T + (other**2).sum(1), 0)
@@ -104,6 +108,7 @@ def nearest_vectors(
     with a length other than the most common one. Rows that repeat a vec_id count once for each
     different vector. Lists of about `list_size` vectors are searched, `lists_searched` at most,
     whose centroid is up to `spread` times as far as the closest; a vector lies on up to `copies` lists.
+    More lists are searched, nearest first, where these hold too few vectors for k neighbours.
     """
     usable = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null").where(usable)
@@ -125,25 +130,35 @@ def nearest_vectors(
     lists = int(min(MOST_LISTS, max(1, total // list_size), len(sample)))
     shared = vectors.sparkSession.sparkContext.broadcast(CentroidIndex.build(balanced_centroids(sample, lists)))
 
-    def post(wanted: int, reach: float):
+    def post(wanted: int, reach: float, sizes: np.ndarray | None = None, least: int = 0):
         def lists_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 held = []
                 for vector in batch["embedding"]:
                     near, squared = shared.value.nearest(np.asarray(vector), max(wanted, 16))
-                    held.append(near[squared <= reach**2 * squared[0] + 1e-12][:wanted].astype(np.int32))
+                    own = near[squared <= reach**2 * squared[0] + 1e-12][:wanted]
+                    if sizes is not None and sizes[own].sum() < least:
+                        near = shared.value.ordered(np.asarray(vector))
+                        own = np.union1d(own, near[: int(np.searchsorted(np.cumsum(sizes[near]), least)) + 1])
+                    held.append(own.astype(np.int32))
                 yield batch.assign(lists=held)
 
         return lists_of
 
     row = f"vec_id {id_type}, embedding array<double>, lists array<int>"
-    posted = points.mapInPandas(post(copies, 1.15), row).select("vec_id", "embedding", F.explode("lists").alias("list"))
-    posted = posted.checkpoint()
+    placed = points.mapInPandas(post(copies, 1.15), row).checkpoint()
+    posted = placed.select("vec_id", "embedding", F.explode("lists").alias("list"))
+    # How many vectors each list holds as their nearest one: at most MOST_LISTS rows.
+    sizes = np.zeros(lists, dtype=np.int64)
+    for nearest, count in placed.groupBy(F.get("lists", F.lit(0))).count().collect():
+        sizes[nearest] = count
+    repeated = points.groupBy("vec_id").count().agg(F.max("count")).first()[0]
     # A list that grew long is searched in parts, by tasks of their own.
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / (16 * list_size)).cast("int").alias("parts"))
     parts = F.broadcast(parts)  # at most MOST_LISTS rows
     posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    asked = queries.mapInPandas(post(lists_searched, spread), row).select("vec_id", "embedding", F.explode("lists").alias("list"))
+    # So many vectors have at least k ids besides the query's own.
+    asked = queries.mapInPandas(post(lists_searched, spread, sizes, (k + 1) * repeated), row).select("vec_id", "embedding", F.explode("lists").alias("list"))
     asked = asked.checkpoint()
     # So are the queries of a list that many of them ask.
     turns = F.broadcast(asked.groupBy("list").agg(F.ceil(F.count("*") / TASK_QUERIES).cast("int").alias("turns")))

@@ -52,7 +52,7 @@ def test_every_row_gets_a_result_whatever_else_the_table_holds(docs):
     for name in ("components", "personal data", "encoding", "counts", "language", "toxicity"):
         assert sorted(str(r.doc_id) for r in found[name]) == sorted(["1", "1", "2", "3", "4", "5", "6", "None", "None"]), name
     assert {r.component_id for r in found["components"] if r.doc_id in (1, 2)} == {1}
-    assert {r.doc_id for r in found["benchmark"]} == {None, 1, 2, 5} and found["no benchmark"] == []
+    assert {r.doc_id for r in found["benchmark"]} == {None, 1, 2, 5, 6} and found["no benchmark"] == []
     assert {r.lang_pred for r in found["language"] if r.doc_id in (3, 4, 6)} == {"und"}
     assert {r.base for r in found["language"]} == {"own"}
 

@@ -48,6 +48,14 @@ def test_drop_similar_keeps_columns_and_one_of_repeated_rows(docs):
     assert len(ids) == len(set(ids)) and {0, 1, 2, 17, 18} <= set(ids) and not {12, 13, 14, 16} & set(ids)
 
 
+def test_drop_similar_tells_documents_by_their_texts(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(1, text), (1, "something else that is not like it at all but has the same number"), (None, text), (None, text + " more"), (2, text)]
+    rows += [(None, "a text without a number"), (None, "a text without a number"), (3, None), (3, None), (4, " ")]
+    kept = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, (tuple(r) for r in kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[5], rows[7], rows[8], rows[9]]))
+
+
 @pytest.mark.parametrize("text", ODD_TEXTS)
 def test_encoding_and_counts_equal_the_library(text, monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
@@ -60,6 +68,14 @@ def test_encoding_and_counts_equal_the_library(text, monkeypatch):
     assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False))
 
 
+def test_every_latin_letter_is_encoded_as_the_library_does():
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder, counter = bpe.ChunkEncoder(f"{folder}/word_bpe_49k.json"), token_counts.CountingTransducer(f"{folder}/byte_bpe_50k.json")
+    for text in [t for c in map(chr, range(0x250)) for t in (c, f"wo{c}rd {c} {c}x")]:
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), repr(text)
+
+
 def test_personal_data_spans_and_clean_text(spark):
     text = "🙂 a.b@c.de 1.2.3.400 10.0.0.1 or 4111 1111 1111 1111, +1 (988) 555-2485."
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
@@ -103,10 +119,17 @@ def test_benchmark_items_are_found_with_few_edits(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = decontamination.find_benchmark_items(docs, items).collect()
-    assert sorted(tuple(r) for r in found) == [(0, 7, 0), (1, 7, 1)]
+    assert sorted(tuple(r) for r in found) == [(0, 7, 0, 89), (1, 7, 1, 89)]
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Q: What is 7 times 8?", "what is 7 times 80", "somewhat is 7 times 8", "what is, 7 times 8", "what is 7 times nine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "?!")], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontamination.find_benchmark_items(docs, items).collect()) == [(0, 1, 0, 17), (3, 1, 0, 17)]
+
+
 def test_warc_round_trip_with_revisits(spark, store_root):
     pages = [(1, "http://a/\r\nx", "<p>é\r\n\r\nWARC/1.1</p>"), (2, None, None), (3, "http://b/", ""), (4, "http://c/", "<p>é\r\n\r\nWARC/1.1</p>")]
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), store_root, "2026-01-01T00:00:00Z")
@@ -131,7 +154,7 @@ def test_languages_are_told_apart(spark):
     german, english = "der die und nicht ist schön " * 5, "the and of with that this " * 5
     rows = [(i, german if i % 2 else english, "de" if i % 2 else "en") for i in range(40)]
     model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert [model.predict(t)[0] for t in ("und nicht der", "with the and", "", None, "123 !")] == ["de", "en", "und", "und", "und"]
+    assert [model.predict(t)[0] for t in ("und nicht der", "with the and", "", None, "123 !", "² ½ ① Ⅷ")] == ["de", "en", "und", "und", "und", "und"]
 
 
 def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
@@ -148,6 +171,24 @@ def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
     assert set(found.query_id) == {5, 100}
 
 
+def test_vector_search_over_many_lists_finds_the_nearest_and_fills_up_lonely_groups(spark):
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(60, 16)) * 3
+    points = np.concatenate([centres[random.integers(0, 60, 3000)] + random.normal(size=(3000, 16)), 500 + random.normal(size=(3, 16)), -900 + random.normal(size=(4, 16))])
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    asked = [*range(0, 3000, 100), 3000, 3001, 3004]
+    found = vector_search.nearest_vectors(table, table.where(f"vec_id in ({', '.join(map(str, asked))})"), list_size=40).toPandas()
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(asked, 10)
+    hits = 0
+    for query in asked:
+        distances = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distances[query] = np.inf
+        own = found[found.query_id == query].sort_values("rank")
+        assert np.allclose(own.score, distances[own.vec_id]) and own.score.is_monotonic_increasing
+        hits += len(set(own.vec_id) & set(np.argsort(distances)[:10]))
+    assert hits >= 0.9 * 10 * len(asked)
+
+
 def test_toxicity_features_and_lexicon():
     texts = [f"word{i} rotter and word{i + 1}" for i in range(10)] + [f"word{i} friend and word{i + 1}" for i in range(30)]
     lexicon = toxicity.learn_lexicon(texts, [1] * 10 + [0] * 30)
