@@ -42,7 +42,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
     if len(order) < 2:
         return
     # The matrix: for each distinct shingle, one bit for each group that holds it.
-    tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1].astype(np.int64)
+    tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1].astype(np.int32)
     bounds = np.r_[0, np.cumsum(sizes[order])]
     groups = np.array_split(np.arange(len(order)), min(64, math.ceil(len(order) / 8)))
     matrix = np.zeros(tokens.max() + 1, dtype=np.uint64)

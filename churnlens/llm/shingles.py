@@ -8,8 +8,8 @@ from functools import cache
 
 import numpy as np
 
-#: Texts are hashed in slices of about this many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 1 << 20
+#: Texts are hashed in slices of about this many bytes; the temporary arrays take some fifty times as much.
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -19,13 +19,21 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, `size` of each."""
+def _make_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 2**64))
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, b, dtype=np.uint64)]) for b in (_BASE, inverse))
 
 
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _make_powers(2 * SLICE_BYTES)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, at least `size` of each. Only those for usual texts are kept."""
+    return _kept_powers() if size <= 2 * SLICE_BYTES else _make_powers(size)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of MurmurHash3)."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -58,7 +66,7 @@ def shingle_sets(texts: Sequence[str | None], words: int) -> Iterator[np.ndarray
         space = _IS_SPACE[data]
         edges = np.flatnonzero(np.diff(np.r_[True, space]))
         starts, ends = edges[::2], edges[1::2]
-        forward, back = _powers(1 << (len(data)).bit_length())
+        forward, back = _powers(len(data))
         sums = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * forward[: len(data)])]
         hashed = mix((sums[ends] - sums[starts]) * back[starts])
         runs = np.zeros(len(hashed), dtype=np.uint64)
