@@ -10,8 +10,9 @@ churn; pass ``exclude=("churn_flag",)`` for a model that does not see it.
 
 The encoding is a fitted MLlib pipeline (string indexers built from the sorted
 levels, a one-hot encoder, a vector assembler), so it is saved and reloaded
-together with each model. Only the distinct levels of the text columns reach
-the Spark driver, and their number is checked.
+together with each model. Levels are counted on the executors first: a column with
+more than ``MOST_LEVELS``, such as free text, is hashed into ``HASHED_FEATURES`` features, and
+the names of its levels never reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     ElementwiseProduct,
+    FeatureHasher,
     OneHotEncoder,
     StandardScaler,
     StringIndexerModel,
@@ -36,6 +38,9 @@ from churnlens.functions.columns import salted_hash
 
 NOT_FEATURES = ("account_id", "account_name", "churned", "signup_date", "churn_risk_score")
 LABEL = "churned"
+#: Text columns with more levels are hashed into so many features each.
+MOST_LEVELS = 10_000
+HASHED_FEATURES = 4096
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
@@ -43,24 +48,25 @@ TEST_SHARE = 0.2
 class FeatureSpec:
     """Which master columns feed the model, and the levels of its text columns."""
 
-    def __init__(self, numeric: list[str], categorical: dict[str, list[str]]):
+    def __init__(self, numeric: list[str], categorical: dict[str, list[str]], hashed: Sequence[str] = ()):
         self.numeric = numeric
         self.categorical = categorical  # column -> all levels in code-point order
+        self.hashed = list(hashed)  # columns with too many levels to list
 
     @property
     def names(self) -> list[str]:
-        """Feature names in vector order: numbers, then ``<column>_<level>`` indicators."""
+        """Feature names in vector order: numbers, ``<column>_<level>`` indicators, ``<column>#<hash>`` ones."""
         names = list(self.numeric)
         for column, levels in self.categorical.items():
             names += [f"{column}_{level}" for level in levels[1:]]
-        return names
+        return names + [f"{column}#{i}" for column in self.hashed for i in range(HASHED_FEATURES)]
 
 
 def feature_spec(master: DataFrame, exclude: Sequence[str] = ()) -> FeatureSpec:
     """Pick the feature columns from the master's schema and collect text levels.
 
-    Columns with a single level carry no information and are left out. All levels
-    count, however many there are; their names are collected to the Spark driver.
+    Columns with a single level carry no information and are left out. The names of at most
+    ``MOST_LEVELS`` levels a column are collected to the Spark driver.
     """
     skip = set(NOT_FEATURES) | set(exclude)
     numeric, text = [], []
@@ -72,6 +78,12 @@ def feature_spec(master: DataFrame, exclude: Sequence[str] = ()) -> FeatureSpec:
         elif isinstance(field.dataType, (T.NumericType, T.BooleanType)):
             numeric.append(field.name)
     categorical: dict[str, list[str]] = {}
+    hashed: list[str] = []
+    if text:
+        # Estimates are within some percent, which does for choosing how to encode a column.
+        counts = master.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in text]).first()
+        hashed = [c for c in text if counts[c] > MOST_LEVELS]
+        text = [c for c in text if c not in hashed]
     if text:
         levels = (master.unpivot([], text, "column", "level").where(F.col("level").isNotNull())
                   .distinct())
@@ -83,7 +95,7 @@ def feature_spec(master: DataFrame, exclude: Sequence[str] = ()) -> FeatureSpec:
             ordered = sorted(found[column])
             if len(ordered) > 1:
                 categorical[column] = ordered
-    return FeatureSpec(numeric, categorical)
+    return FeatureSpec(numeric, categorical, hashed)
 
 
 def encoding_pipeline(spec: FeatureSpec, output: str = "features",
@@ -95,7 +107,9 @@ def encoding_pipeline(spec: FeatureSpec, output: str = "features",
         stages.append(StringIndexerModel.from_labels(
             levels[1:], inputCol=column, outputCol=f"{column}__idx", handleInvalid="keep"))
         vec_cols.append(f"{column}__vec")
-    assembler = VectorAssembler(inputCols=spec.numeric + vec_cols, outputCol=output,
+    hashers = [FeatureHasher(inputCols=[c], outputCol=f"{c}__hash", numFeatures=HASHED_FEATURES) for c in spec.hashed]
+    stages += hashers
+    assembler = VectorAssembler(inputCols=spec.numeric + vec_cols + [h.getOutputCol() for h in hashers], outputCol=output,
                                 handleInvalid="error")
     if not spec.categorical:
         return PipelineModel(stages + [assembler])
@@ -111,7 +125,7 @@ def _empty_like(spec: FeatureSpec, spark: SparkSession) -> DataFrame:
     """The one-hot encoder reads category counts from column metadata only, so it
     is fitted on an empty frame that carries the indexers' metadata."""
     fields = [T.StructField(c, T.DoubleType()) for c in spec.numeric]
-    fields += [T.StructField(c, T.StringType()) for c in spec.categorical]
+    fields += [T.StructField(c, T.StringType()) for c in [*spec.categorical, *spec.hashed]]
     return spark.createDataFrame([], T.StructType(fields))
 
 

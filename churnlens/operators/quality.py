@@ -98,8 +98,8 @@ def orphan_rows(raw: dict[str, DataFrame]) -> DataFrame:
         rows = raw[table].select(F.col(RAW_KEYS[table]).alias("row_id"), F.col(ref).alias("ref_id"))
         refs = rows.select("ref_id").where(F.col("ref_id").isNotNull()).distinct()
         dangling = refs.join(_parent_keys(raw, parent, parent_key),
-                             F.col("ref_id") == F.col("_parent"), "left_anti")
-        if dangling.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES:
+                             F.col("ref_id") == F.col("_parent"), "left_anti").checkpoint()
+        if dangling.count() <= BROADCAST_VALUES:
             dangling = F.broadcast(dangling)
         orphans = rows.join(dangling, "ref_id", "left_semi").select("row_id", "ref_id")
         found = orphans.unionByName(rows.where(F.col("ref_id").isNull())).distinct()

@@ -22,7 +22,7 @@ from churnlens.operators.master import build_master
 from churnlens.schemas import TABLES
 from churnlens.session import dataset_root, has_storage
 from churnlens.sources.raw import read_tables, table_path
-from churnlens.sources.store import RunStore, file_table
+from churnlens.sources.store import RunStore, file_table, list_files
 
 
 def master_from_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -79,10 +79,14 @@ def _code_fingerprint() -> str:
 def input_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     """A digest of every input file's path, size and modification time, and of the code that reads them.
 
-    Results with the same fingerprint are those that a new run would give. The files are
-    compared by Spark tasks; only a count and a sum of hashes come back.
+    Results with the same fingerprint are those that a new run would give. A report asks for it each time, so
+    a few files are listed without a Spark job. Many are compared by Spark tasks, and only a count
+    and a sum of hashes come back.
     """
-    files = file_table(spark, *[table_path(raw_dir, t) for t in TABLES])
+    paths = [table_path(raw_dir, t) for t in TABLES]
+    if (listed := list_files(spark, *paths)) is not None:
+        return hashlib.sha1(f"{_code_fingerprint()}|{listed}".encode()).hexdigest()[:16]
+    files = file_table(spark, *paths)
     total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
     found = files.agg(F.count(F.lit(1)), total).first()
     return hashlib.sha1(f"{_code_fingerprint()}|{found[0]}|{found[1]}".encode()).hexdigest()[:16]

@@ -133,6 +133,24 @@ def file_table(spark: SparkSession, *paths: str) -> DataFrame:
     return files.select("path", "modificationTime", "length")
 
 
+#: A folder with more files is listed by Spark tasks.
+LISTED_FILES = 1000
+
+
+def list_files(spark: SparkSession, *paths: str) -> list[tuple[str, int, int]] | None:
+    """(path, length, modification time) of every file at ``paths``, sorted; None if there are over LISTED_FILES."""
+    places = [hadoop_path(spark, path) for path in paths]
+    if sum(fs.getContentSummary(hpath).getFileCount() for fs, hpath in places) > LISTED_FILES:
+        return None
+    found = []
+    for fs, hpath in places:
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def write_committed(spark: SparkSession, root: str, tables: dict[str, DataFrame]
                     ) -> tuple[Run, dict[str, DataFrame]]:
     """Write ``tables`` as one run below ``root``, commit it, and read them back."""

@@ -137,3 +137,14 @@ def test_long_features_match_sql(spark):
     assert_same_rows(standardize_features(spark, folder),
                      duck_frame(folder, STANDARDIZE_FEATURES_SQL), ["account_id", "feature"],
                      rel=1e-7, abs_tol=1e-9)
+
+
+def test_columns_with_very_many_levels_are_hashed(spark, monkeypatch):
+    monkeypatch.setattr(feats, "MOST_LEVELS", 5)
+    monkeypatch.setattr(feats, "HASHED_FEATURES", 8)
+    rows = [(str(i), i % 2, f"note {i}", "ab"[i % 2], 0.5) for i in range(40)] + [("none", 0, None, None, 0.5)]
+    master = spark.createDataFrame(rows, "account_id string, churned int, notes string, plan_tier string, avg_mrr double")
+    spec = feats.feature_spec(master)
+    assert spec.names == ["avg_mrr", "plan_tier_b", *(f"notes#{i}" for i in range(8))] and spec.categorical == {"plan_tier": ["a", "b"]}
+    found = feats.long_features(feats.encoding_pipeline(spec, spark=spark).transform(master), spec.names)
+    assert found.where("feature like 'notes#%' and value = 1").count() == 40 and found.count() == 41 * 10
