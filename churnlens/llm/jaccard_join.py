@@ -96,41 +96,43 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     profiles = docs.mapInPandas(profile, f"doc_id {id_type}, n_shingles long, name string, buckets array<long>").checkpoint()
-    # Equal sets are one node, named by their smallest document.
+    # Equal sets are one node. Its number, fixed by the checkpoint, is shorter than many a doc_id.
     nodes = profiles.where("name is not null and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n")
-    ).checkpoint()
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    meetings = entries.join(shared.select("bucket", "first"), "bucket").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    families = connected_components(meetings).withColumnRenamed("component", "family")
-    sizes = families.join(nodes.select("node", "n"), "node")
+    ).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    entries = nodes.select("number", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("number").alias("first"), F.max("number").alias("last")).where("first <> last")
+    meetings = entries.join(shared.select("bucket", "first"), "bucket").select(F.col("number").alias("a"), F.col("first").alias("b"))
+    families = connected_components(meetings).toDF("number", "family")
+    sizes = families.join(nodes.select("number", "node", "n"), "number")
     blocks = sizes.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    placed = broadcast_if_small(families.join(blocks, "family"))
+    placed = broadcast_if_small(sizes.select("number", "node", "family").join(blocks, "family"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             hashes = [s.view(np.int64) for s in shingle_sets(batch["text"], words)]
-            yield pd.DataFrame({"node": batch["node"], "family": batch["family"], "blocks": batch["blocks"], "hashes": hashes})
+            yield pd.DataFrame({"number": batch["number"], "family": batch["family"], "blocks": batch["blocks"], "hashes": hashes})
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         members = [h.view(np.uint64) for h in block["hashes"]]
         sides = block["own"].to_numpy()
         found = linked_pairs(members, percent, sides if len(set(sides)) > 1 else None)
-        ids = block["node"].to_numpy()
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"]).astype(block["node"].dtype)
+        ids = block["number"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"]).astype("int64")
 
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = docs.join(placed, docs["doc_id"] == placed["node"]).select("node", "family", "blocks", "text")
-    members = members.mapInPandas(sets, f"node {id_type}, family {id_type}, blocks int, hashes array<long>")
+    own = F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int")
+    members = docs.join(placed, docs["doc_id"] == placed["node"]).select("number", "family", "blocks", "text")
+    members = members.mapInPandas(sets, "number long, family long, blocks int, hashes array<long>")
     # A family of several blocks is compared block against block.
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    links = members.select("node", "family", "own", "low", "high", "hashes").groupBy("family", "low", "high").applyInPandas(compare, f"a {id_type}, b {id_type}")
-    components = connected_components(links)
-    named = nodes.join(components, "node", "left").select("name", F.coalesce("component", "node").alias("component_id"))
+    links = members.select("number", "family", "own", "low", "high", "hashes").groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
+    linked = connected_components(links).toDF("number", "component").join(nodes.select("number", "node"), "number")
+    least = linked.groupBy("component").agg(F.min("node").alias("least")).checkpoint()
+    linked = linked.join(least, "component").select("number", "least")
+    named = nodes.join(linked, "number", "left").select("name", F.coalesce("least", "node").alias("component_id"))
     found = profiles.select("doc_id", "n_shingles", "name").join(named, "name", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
