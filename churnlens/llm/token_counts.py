@@ -1,9 +1,9 @@
 """Token counts of whole texts by a transducer compiled from a byte-level BPE tokenizer.
 
-The transducer reads a text piece by piece. Its transitions carry the number of tokens that the
-piece emits; each is compiled from the tokenizer's merges when a text first takes it. A long text
-is read in chunks: each chunk maps what stood open before it to a count and to what it leaves
-open, and these maps are composed pairwise.
+The tokenizer's split pattern cuts a text into pieces; the transducer reads each piece, and its
+transitions carry token counts. What a whole piece emits is kept, as most pieces repeat. A long
+text is read in chunks: each chunk maps what stood open before it to a count and to what it
+leaves open, and these maps are composed pairwise.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.pretokens import PieceMemory, byte_letters, character_class, is_plain, load_tokenizer
+from churnlens.llm.token_transducer import TokenTransducer
 
 #: Texts are read in chunks of so many characters.
 CHUNK_CHARACTERS = 1 << 16
 
+#: White space as Unicode has it; `\s` also takes four control characters.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A piece never goes on from another character to white space, so in between no piece is open.
-_CLOSED = re.compile(r"(?<=\S)(?=\s)")
-_LAST_CLOSED = re.compile(r".*\S(?=\s)", re.DOTALL)
+_CLOSED = re.compile(rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+_LAST_CLOSED = re.compile(rf".*[^{_SPACE}](?=[{_SPACE}])", re.DOTALL)
 
 
 class ChunkMap(NamedTuple):
@@ -43,14 +46,22 @@ class CountingTransducer:
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
         letter, digit = character_class("L"), character_class("N")
-        self._pieces = re.compile(
+        self._plain_pieces = re.compile(
             rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
         ).findall
-        letters, model = byte_letters(), self.tokenizer.model
-        self._emitted = PieceMemory(lambda piece: len(model.tokenize(piece.encode().decode("latin-1").translate(letters))))
+        self._split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
+        letters = byte_letters()
+        transducer = TokenTransducer(self.tokenizer.model, set(self.tokenizer.get_vocab(with_added_tokens=False)))
+        self._emitted = PieceMemory(transducer.count)
+        self._emitted_plain = PieceMemory(lambda piece: transducer.count(piece.encode().decode("latin-1").translate(letters)))
 
     def _run(self, text: str) -> int:
-        return sum(map(self._emitted.__getitem__, self._pieces(text)))
+        if is_plain(text):
+            return sum(map(self._emitted_plain.__getitem__, self._plain_pieces(text)))
+        # Which characters are letters changes with the version of Unicode, so the tokenizer splits these.
+        return sum(self._emitted[piece] for piece, _ in self._split(text))
 
     def chunk_map(self, chunk: str) -> ChunkMap:
         first = _CLOSED.search(chunk)
@@ -68,9 +79,11 @@ class CountingTransducer:
         return ChunkMap(left.head, left.count + self._run(left.tail + right.head) + right.count, right.tail)
 
     def count(self, text: str) -> int:
-        """The number of tokens of the whole text."""
-        if not is_plain(text):
-            return len(self.tokenizer.encode(text, add_special_tokens=False))
+        """The number of tokens of the whole text. A special token's string in it is one token."""
+        parts = self._special.split(text)
+        return len(parts) - 1 + sum(map(self._count_ordinary, parts))
+
+    def _count_ordinary(self, text: str) -> int:
         if len(text) <= CHUNK_CHARACTERS:
             return self._run(text)
         maps = [self.chunk_map(text[at : at + CHUNK_CHARACTERS]) for at in range(0, len(text), CHUNK_CHARACTERS)]

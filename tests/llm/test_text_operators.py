@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii, token_counts, toxicity, url_filter, vector_search, warc
+from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii, token_counts, token_transducer, toxicity, url_filter, vector_search, warc
 
 ODD_TEXTS = ["", "  ", "a", "it's I'LL don't  x\n\n y", "İstanbul ΣΑΣ", "<|endoftext|>a", "x²³ 12.5€ “q”\x85d", "名前 🙂", "a" * 5000, "ab \n" * 3000]
 
@@ -76,6 +76,17 @@ def test_every_latin_letter_is_encoded_as_the_library_does():
         assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), repr(text)
 
 
+def test_token_transducer_counts_random_texts_of_many_scripts_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(token_transducer, "KEPT_STATES", 5000)  # so that compilation starts anew in between
+    counter = token_counts.CountingTransducer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    pick = random.Random(6)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "etaoinsh", "ABCabc  \n\t'", "0123456789 .,-", "東京名前ひらがな한국어", "абвгдежз ", "🙂👍🏽é̈ \x1c\x85Ᲊ", "<|>endoftx ", "ÃÂ", " -=_*"]
+    texts = ["".join(pick.choices(pick.choice(alphabets), k=pick.randint(1, 40))) for _ in range(10_000)]
+    texts += [a + "<|endoftext|>" + b for a, b in zip(texts[:200], texts[200:400])]
+    for text in texts:
+        assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), repr(text)
+
+
 def test_personal_data_spans_and_clean_text(spark):
     text = "🙂 a.b@c.de 1.2.3.400 10.0.0.1 or 4111 1111 1111 1111, +1 (988) 555-2485."
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
