@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import bpe, decontamination, fill_in_middle, jaccard_join, language_id, pii, simhash, token_counts, toxicity, url_filter, vector_search, warc
+from churnlens.llm.labelled_urls import labelled_urls
 from churnlens.llm.tables import fold
 
 #: Hosts and paths whose pages are always left out or kept.
@@ -35,7 +36,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, by its URL."""
-    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, labelled_urls(spark))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.tables import with_computed
 
-#: At most about so many labelled URLs are used to fit the model.
-TRAINING_URLS = 20_000
+
+#: The model blocks a URL from this probability on. A page blocked by mistake is lost, so it is above one half.
+BLOCK_FROM = 0.7
 
 
 @dataclass(frozen=True)
@@ -62,39 +64,47 @@ def character_ngrams(text: Column, mark: str, sizes: Sequence[int] = (2, 3, 4))
     return F.flatten(F.transform(F.array(letters), lambda chars: F.concat(*[runs(chars, n) for n in sizes])))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", buckets: int = 1 << 16) -> DataFrame:
+def _ngrams(host: Column, path: Column) -> Column:
+    return F.concat(character_ngrams(host, "h"), character_ngrams(path, "p"))
+
+
+def train_url_model(labelled: DataFrame, buckets: int = 1 << 16) -> PipelineModel | None:
+    """Logistic regression on the hashed character n-grams of host and path of `labelled` (url, verdict).
+
+    The table is meant to be small. Both verdicts, `block` and `allow`, weigh the same however
+    often they occur; other rows don't count. None if one of them is missing.
+    """
+    host, path = split_url(F.col("url"))
+    rows = labelled.where("verdict in ('block', 'allow')").select("verdict", _ngrams(host, path).alias("terms")).coalesce(1)
+    counts = {r["verdict"]: r["count"] for r in rows.groupBy("verdict").count().collect()}
+    if len(counts) < 2:
+        return None
+    blocked = F.col("verdict") == "block"
+    rows = rows.select("terms", blocked.cast("double").alias("label"), F.when(blocked, 1 / counts["block"]).otherwise(1 / counts["allow"]).alias("weight"))
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, standardization=False)
+    return Pipeline(stages=[hashed, regression]).fit(rows)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame, id_col: str = "page_id") -> DataFrame:
     """(page_id, host, path, rule, verdict, p_block) for each row of `pages` (page_id, url).
 
-    A URL that a rule fits gets the verdict of the longest such rule. The labelled table is
-    made of those URLs, at most about TRAINING_URLS of each verdict, chosen by hash. From it a
-    logistic regression learns which hosts and paths look like blocked ones, and judges the
-    rest: `block` if its probability is one half or more. Where fewer than two verdicts occur,
-    there is nothing to learn, and the rest gets the only one seen, or `allow`. Null URLs and
-    those without `://` have an empty host and path and are judged like any other.
+    A URL that a rule fits gets the verdict of the longest such rule. The rest is judged by the
+    model learned from `labelled` (url, verdict): `block` if its probability is BLOCK_FROM or more.
+    Where that table lacks one of the verdicts, there is nothing to learn, p_block is 0 and the
+    rest is allowed. So are URLs without host and path: null ones and those without `://`.
     """
     host, path = split_url(F.col("url"))
     parts = with_computed(pages.select(id_col, "url"), "parts", F.struct(host.alias("host"), path.alias("path")))
     parts = parts.select(id_col, "parts.host", "parts.path")
     parts = with_computed(parts, "rule", match_rule(F.col("host"), F.col("path"), rules))
-    verdicts = {r.name: r.verdict for r in rules}
-    listed = F.coalesce(*[F.when(F.col("rule") == name, F.lit(v)) for name, v in verdicts.items()], F.lit(None).cast("string"))
-    parts = parts.withColumn("listed", listed)
-    counts = {r["listed"]: r["count"] for r in parts.where("listed is not null").groupBy("listed").count().collect()}
-    if len(counts) < 2:
-        only = next(iter(counts), "allow")
-        judged = parts.withColumn("p_block", F.lit(float(only == "block")))
+    model = train_url_model(labelled)
+    if model is None:
+        judged = parts.withColumn("p_block", F.lit(0.0))
     else:
-        terms = F.concat(character_ngrams(F.col("host"), "h"), character_ngrams(F.col("path"), "p"))
-        hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-        share = F.coalesce(*[F.when(F.col("listed") == v, F.lit(TRAINING_URLS / n)) for v, n in counts.items()])
-        chosen = F.pmod(F.xxhash64("host", "path", id_col), F.lit(1 << 30)) / float(1 << 30) < share
-        labelled = with_computed(parts.where("listed is not null").where(chosen), "terms", terms)
-        labelled = labelled.withColumn("label", (F.col("listed") == "block").cast("double"))
-        labelled = labelled.withColumn("weight", F.coalesce(*[F.when(F.col("listed") == v, F.lit(1.0 / min(n, TRAINING_URLS))) for v, n in counts.items()]))
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, standardization=False).fit(
-            hashed.transform(labelled).select("features", "label", "weight")
-        )
-        judged = model.transform(hashed.transform(with_computed(parts, "terms", terms)))
-        judged = judged.withColumn("p_block", vector_to_array("probability")[1])
-    verdict = F.coalesce("listed", F.when(F.col("p_block") >= 0.5, "block").otherwise("allow"))
+        judged = model.transform(with_computed(parts, "terms", _ngrams(F.col("host"), F.col("path"))))
+        p_block = F.when(F.concat("host", "path") == "", 0.0).otherwise(vector_to_array("probability")[1])
+        judged = judged.withColumn("p_block", p_block)
+    listed = [F.when(F.col("rule") == r.name, F.lit(r.verdict)) for r in rules]
+    verdict = F.coalesce(*listed, F.when(F.col("p_block") >= BLOCK_FROM, "block").otherwise("allow"))
     return judged.select(id_col, "host", "path", "rule", verdict.alias("verdict"), "p_block")

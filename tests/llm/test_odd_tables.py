@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii, token_counts, toxicity, url_filter, vector_search, warc
+from churnlens.llm.labelled_urls import labelled_urls
 
 #: Names that operators use for results or on the way to them.
 CLASHING = (
@@ -66,7 +67,7 @@ def test_urls_archives_and_vectors_on_odd_tables(spark, store_root):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (None, [1.0, 2.0]), (3, [1.0])], "vec_id long, embedding array<float>")
     for number, size in enumerate((3, 0)):
         rows = with_clashes(pages.limit(size))
-        assert url_filter.judge_urls(rows, [url_filter.Rule("block", "a", "/")]).count() == size
+        assert url_filter.judge_urls(rows, [url_filter.Rule("block", "a", "/")], labelled_urls(spark)).count() == size
         warc.write_warc(rows, f"{store_root}/{number}", "2026-01-01T00:00:00Z")
         records = warc.read_warc(spark, f"{store_root}/{number}")
         assert records.count() == 3 * size
