@@ -18,6 +18,10 @@ from churnlens.llm.tables import broadcast_if_small
 
 #: A task starts a new archive file after so many records.
 FILE_RECORDS = 30_000
+#: Pages above LARGE_PAGE bytes go to files of their own, of about FILE_BYTES at most unless one page has more.
+#: So no file comes near the 2 GB that Spark can read as one value.
+LARGE_PAGE = 1 << 16
+FILE_BYTES = 1 << 29
 RECORD_COLUMNS = (
     "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
     "date string, payload_digest string, http_head string, payload binary"
@@ -76,9 +80,17 @@ def write_warc(pages: DataFrame, path: str, date: str, smallest_revisit: int = 0
         ),
         _record("metadata", F.concat(rid, F.lit(":metadata")), [day, uri, ("WARC-Concurrent-To", to)], "application/warc-fields", F.concat(F.lit("pageBytes: "), F.octet_length("body").cast("string"))),
     )
-    # The two line ends that close a record are the text writer's line separator.
-    writer = rows.select(F.explode(records).alias("value")).write.option("lineSep", _END)
-    writer.option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+
+    def write(chosen: DataFrame, file_records: int, mode: str) -> None:
+        # The two line ends that close a record are the text writer's line separator.
+        writer = chosen.select(F.explode(records).alias("value")).write.mode(mode).option("lineSep", _END)
+        writer.option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path)
+
+    size = F.octet_length("body")
+    largest = pages.select(F.max(F.octet_length("html"))).first()[0] or 0
+    write(rows.where(size <= LARGE_PAGE), FILE_RECORDS, "error")
+    if largest > LARGE_PAGE:
+        write(rows.where(size > LARGE_PAGE), 3 * max(1, FILE_BYTES // largest), "append")
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
