@@ -7,8 +7,6 @@ The lexicon of word beginnings is learned from labelled texts.
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,31 +39,28 @@ def _beginnings(words: str) -> set[str]:
     return {" " + w + " " for w in words.split(" ") if len(w) > 3} | {" " + w[:n] for w in words.split(" ") for n in STEMS if len(w) >= n}
 
 
-def learn_lexicon(texts: list[str], labels: list[int], support: int = 5, strength: float = 3.0) -> dict[str, float]:
-    """Log odds of the word beginnings that are far commoner in toxic texts.
+def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The word beginnings of each text, once; in toxic texts once for each word they stand behind."""
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            words = plain_words(text).split(" ")
+            found = {(key, before if toxic else "") for before, word in zip(["", *words], words) for key in _beginnings(word)}
+            yield pd.DataFrame(list(found), columns=["key", "before"], dtype=object).assign(toxic=toxic)
+
+
+def learn_lexicon(texts: DataFrame, support: int = 5, strength: float = 3.0) -> dict[str, float]:
+    """Log odds of the word beginnings that are far commoner in the toxic ones of `texts` (text, toxic).
 
     Occurrences behind the same word count once, so that copies of a text don't make its words toxic.
+    Only the lexicon comes to the driver.
     """
-    behind: dict[str, set[str]] = defaultdict(set)
-    clean: Counter[str] = Counter()
-    totals = [0, 0]
-    for text, label in zip(texts, labels):
-        words = plain_words(text)
-        totals[label] += 1
-        if not label:
-            clean.update(_beginnings(words))
-            continue
-        before = ""
-        for word in words.split(" "):
-            for key in _beginnings(word):
-                behind[key].add(before)
-            before = word
-    odds = {
-        key: math.log((len(found) + 0.5) / (totals[1] + 1)) - math.log((clean[key] + 0.5) / (totals[0] + 1))
-        for key, found in behind.items()
-        if len(found) >= support
-    }
-    return {key: value for key, value in odds.items() if value >= strength}
+    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    found = texts.select("text", "toxic").mapInPandas(_occurrences, "key string, before string, toxic int")
+    found = found.groupBy("key", "before", "toxic").count().groupBy("key")
+    found = found.agg(F.sum("toxic").alias("behind"), F.sum(F.when(F.col("toxic") == 0, F.col("count")).otherwise(0)).alias("clean"))
+    odds = F.log((F.col("behind") + 0.5) / (totals.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (totals.get(0, 0) + 1))
+    chosen = found.where(F.col("behind") >= support).select("key", odds.alias("odds")).where(F.col("odds") >= strength)
+    return {r["key"]: r["odds"] for r in chosen.collect()}
 
 
 class TextFeatures:
@@ -139,8 +134,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) < share * (1 << 30))
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")  # bounded by TRAINING_TEXTS
     rows = rows.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(4)).cast("int").alias("part")).checkpoint()
-    texts = rows.where("part > 1").toPandas()
-    lexicon = learn_lexicon(texts["text"].tolist(), texts["toxic"].tolist())
+    lexicon = learn_lexicon(rows.where("part > 1"))
     weight = F.when(F.col("toxic") == 1, max(1.0, counts[1] / TRAINING_TEXTS)).otherwise(max(1.0, counts[0] / TRAINING_TEXTS))
     fitted = with_features(rows.where("part < 2"), lexicon)
     fitted = fitted.select("part", "features", F.col("toxic").cast("double").alias("label"), weight.alias("weight")).checkpoint()

@@ -8,8 +8,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.llm import bpe, decontamination, jaccard_join, language_id, pii, token_counts, token_transducer, toxicity, url_filter, vector_search, warc
+from churnlens.llm.labelled_urls import labelled_urls
 
 ODD_TEXTS = ["", "  ", "a", "it's I'LL don't  x\n\n y", "İstanbul ΣΑΣ", "<|endoftext|>a", "x²³ 12.5€ “q”\x85d", "名前 🙂", "a" * 5000, "ab \n" * 3000]
 
@@ -151,14 +153,37 @@ def test_warc_round_trip_with_revisits(spark, store_root):
     assert found[3].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
-def test_url_rules_and_learned_verdicts(spark):
+def test_large_pages_get_archive_files_of_their_own(spark, store_root, monkeypatch):
+    monkeypatch.setattr(warc, "LARGE_PAGE", 100)
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    pages = spark.range(40).selectExpr("id as page_id", "'http://a/' as url", "repeat(string(id), if(id % 2 = 0, 5, 200)) as html").coalesce(1)
+    warc.write_warc(pages, store_root, "2026-01-01T00:00:00Z")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(store_root).count()
+    assert files >= 1 + 20 // 2
+    found = warc.capture_digests(warc.assemble_captures(warc.read_warc(spark, store_root)))
+    assert found.join(pages, "page_id").where("payload_bytes = length(html)").count() == 40
+
+
+def test_urls_follow_the_longest_rule_and_otherwise_the_model(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/")]
-    urls = ["http://A.Example.NET/en/1?q", "http://x.net/de", "http://x.net", "nothing", None, "https://casino.org/x#y"]
+    urls = ["http://A.Example.NET/en/1?q", "http://x.net/de", "http://x.net", "nothing", None, "https://free-casino.org/bonus#y", "https://school.org/wiki/Bees"]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r.page_id: r for r in url_filter.judge_urls(rows, rules).collect()}
-    assert [found[i].rule for i in range(6)] == ["example.net/en/", "net/", None, None, None, None]
+    found = {r.page_id: r for r in url_filter.judge_urls(rows, rules, labelled_urls(spark)).collect()}
+    assert [found[i].rule for i in range(7)] == ["example.net/en/", "net/", None, None, None, None, None]
     assert (found[0].host, found[0].path, found[4].host) == ("a.example.net", "/en/1", "")
-    assert {found[i].verdict for i in range(6)} <= {"allow", "block"}
+    assert [found[i].verdict for i in (0, 1, 3, 4, 5, 6)] == ["allow", "block", "allow", "allow", "block", "allow"]
+    unlearned = url_filter.judge_urls(rows, rules, labelled_urls(spark).where("verdict = 'block'")).collect()
+    assert {r.page_id for r in unlearned if r.verdict == "block"} == {1}
+
+
+def test_verdicts_on_urls_that_the_model_has_not_seen(spark):
+    rows = labelled_urls(spark).withColumn("part", F.crc32("url") % 4)
+    right = 0
+    for part in range(4):
+        unseen = rows.where(F.col("part") == part).withColumnRenamed("verdict", "page_id")
+        found = url_filter.judge_urls(unseen, [url_filter.Rule("block", "no.such.host", "/")], rows.where(F.col("part") != part))
+        right += found.where("verdict = page_id").count()
+    assert right >= 0.9 * rows.count()
 
 
 def test_languages_are_told_apart(spark):
@@ -200,10 +225,21 @@ def test_vector_search_over_many_lists_finds_the_nearest_and_fills_up_lonely_gro
     assert hits >= 0.9 * 10 * len(asked)
 
 
-def test_toxicity_features_and_lexicon():
+def test_toxicity_features_and_lexicon(spark):
     texts = [f"word{i} rotter and word{i + 1}" for i in range(10)] + [f"word{i} friend and word{i + 1}" for i in range(30)]
-    lexicon = toxicity.learn_lexicon(texts, [1] * 10 + [0] * 30)
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame([(t, int(i < 10)) for i, t in enumerate(texts)], "text string, toxic int"))
     assert " rotter " in lexicon and " friend " not in lexicon
     features = toxicity.TextFeatures(lexicon)
     assert features("You ROTTER!")[0] == 1 and features("You ROTTER!")[4] > 0
     assert features(None) == features("") == [0.0] * len(toxicity.FEATURES)
+
+
+def test_toxicity_of_unseen_texts(spark):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(200)]
+    insults = ["rotter", "scoundrel", "nitwit"]
+    rows = [(i, " ".join(pick.choices(words, k=30) + [pick.choice(insults), "you"] * (i % 3 == 0) + pick.choices(words, k=9)), int(i % 3 == 0)) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(table.select("doc_id", "text"), table.where("doc_id < 600").select("doc_id", "toxic"))
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(table.where("doc_id >= 600"), model).collect()}
+    assert sum(found[i] == toxic for i, _, toxic in rows[600:]) >= 285
