@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.ml import features as feats
-from churnlens.ml.models import MODEL_NAMES, TrainingSettings, fit_logistic, score, train_models
+from churnlens.ml.models import MODEL_NAMES, TrainingSettings, fit_boosted, fit_logistic, score, train_models
 from churnlens.operators.reference_sql import (
     ENCODE_FEATURES_SQL,
     STANDARDIZE_FEATURES_SQL,
@@ -104,6 +104,13 @@ def test_logistic_matches_exact_minimum(spark):
     assert np.allclose(got, want, rtol=1e-4, atol=1e-6)
 
 
+def test_boosting_keeps_its_lineage_short(spark):
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType())])
+    train = spark.createDataFrame([(Vectors.dense([float(i)]), float(i > 9)) for i in range(20)], schema)
+    model = fit_boosted(train, TrainingSettings(boost_rounds=2))
+    assert model.getCheckpointInterval() <= 10 and model.getNumTrees == 2
+
+
 SMALL = TrainingSettings(forest_trees=20, boost_rounds=20)
 
 
