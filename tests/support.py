@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events")
@@ -34,6 +35,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()
@@ -66,8 +69,9 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str] | None,
     columns = list(spark_df.columns)
     assert list(expected.columns) == columns, (list(expected.columns), columns)
     if key:
-        got = got.sort_values(key, kind="stable").reset_index(drop=True)
-        expected = expected.sort_values(key, kind="stable").reset_index(drop=True)
+        plain = lambda c: c.map(tuple) if len(c) and isinstance(c.iloc[0], np.ndarray) else c
+        got = got.sort_values(key, kind="stable", key=plain).reset_index(drop=True)
+        expected = expected.sort_values(key, kind="stable", key=plain).reset_index(drop=True)
     g, e = rows_of(got, columns), rows_of(expected, columns)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for i, (rg, re_) in enumerate(zip(g, e)):
