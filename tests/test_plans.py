@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import os
+import tempfile
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
@@ -48,7 +50,10 @@ def test_hot_keys_are_pre_aggregated(spark):
 
 
 def test_reports_prune_unused_tables(spark):
-    plan = jobs.kpis(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    # A path of its own, as other tests store masters; plans cut off long ones.
+    exports = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/odd"
+    os.symlink(data_dir("odd"), exports)
+    plan = jobs.kpis(spark, exports)._jdf.queryExecution().executedPlan().toString()
     assert "feature_usage" not in plan and "support_tickets" not in plan
     assert "accounts.parquet" in plan and "churn_events.parquet" in plan
 
